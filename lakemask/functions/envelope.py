@@ -58,7 +58,9 @@ def _present(v: Column, path: str) -> Column:
 
 
 def _is_container(v: Column, path: str) -> Column:
-    return _vget(v, path, "map<string,variant>").isNotNull() | _vget(v, path, "array<variant>").isNotNull()
+    """The value at ``path`` is a JSON object or array."""
+    kind = F.substring(F.schema_of_variant(_vget(v, path, "variant")), 1, 5)
+    return F.coalesce(kind.isin("OBJEC", "ARRAY"), F.lit(False))
 
 
 def _is_object(v: Column, path: str) -> Column:
