@@ -26,10 +26,11 @@ def is_failed(call: str = "call"):
 
 def dead_letters(enriched: DataFrame, keys=("path", "line_no")) -> DataFrame:
     """Rows whose call failed or timed out, with the original (unmasked) document and the error."""
+    extra = [F.col("line")] if "line" in enriched.columns else []
     return enriched.filter(is_failed()).select(
         *keys, F.col("call.outcome").alias("outcome"), F.col("call.status").alias("status"),
         F.col("call.attempts").alias("attempts"), F.col("payload.after").alias("document"),
-        F.col("call.error").alias("error"))
+        F.col("call.error").alias("error"), *extra)
 
 
 def call_metrics(enriched: DataFrame, endpoint: str, method: str) -> DataFrame:
