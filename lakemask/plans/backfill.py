@@ -31,6 +31,7 @@ class Outputs:
     lake: str
     rejects: str
     dead_letters: str
+    audit: str | None = None
 
 
 def validated(lines: DataFrame) -> DataFrame:
@@ -86,6 +87,9 @@ def run_backfill(spark: SparkSession, source_root: str, out: Outputs, transport:
     staged = enrichment.stage(enriched, shared_dir(spark, "masking-stage"))
     if on_error == "quarantine":
         lake.write_table(enrichment.dead_letters(staged).withColumn("stage", F.lit("enrich")), out.dead_letters)
+    if out.audit:
+        from lakemask.streaming.jobs import connector_counts
+        lake.write_table(connector_counts(staged), out.audit)
     lake.write_lake(lake_ready(staged), out.lake, max_records_per_file=max_records_per_file,
                     overwrite_buckets=overwrite_buckets)
 

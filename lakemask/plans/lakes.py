@@ -133,3 +133,13 @@ def compact(spark: SparkSession, root: str, new_root: str, cutoff: str, records_
     chunked = numbered.withColumn("_chunk", F.floor((F.col("_seq") - 1) / records_per_file))
     lake.write_lake(chunked.repartition("_bucket", "_chunk"), new_root, mode="errorifexists",
                     max_records_per_file=records_per_file)
+
+
+AUDIT_SCHEMA = "connector STRING, name STRING, rows_in BIGINT, sent BIGINT, failed BIGINT, rows_out BIGINT"
+
+
+def connector_audit(spark: SparkSession, out: backfill.Outputs) -> DataFrame:
+    """Envelopes per connector and server before and after the service call, summed over the run."""
+    df = spark.read.schema(AUDIT_SCHEMA).json(out.audit)
+    return df.groupBy("connector", "name").agg(*[F.sum(c).cast("bigint").alias(c)
+                                                 for c in ("rows_in", "sent", "failed", "rows_out")])
