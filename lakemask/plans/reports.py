@@ -210,3 +210,36 @@ def source_file_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
           for c in ("lines", "blank_lines", "rejected_lines", "accepted_lines")],
         "min_event_ms", "max_event_ms",
         (F.unix_millis("available_at") - F.unix_millis("modified_at")).alias("arrival_lag_ms"))
+
+
+def call_trace_event_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Service load and failures attributed to servers and collections.
+
+    Each attempt (``trace_id``, repeats removed) is matched to the change event it
+    served by (server name, event time, ``source.ord``); attempts whose event is not in
+    the landing data fall back to the collection of their document (server name and
+    ``$oid``).  Both lookup sides hold one row per key, so the joins never multiply
+    attempts; the hot document is one key on the small side, and adaptive execution
+    splits its skewed partition on the large side.  Per (server, collection, match):
+    attempts, requests and failed attempts; ``match`` is 'event', 'document' or null.
+    """
+    from lakemask.plans.traces import attempts
+
+    ev = events_dedup_frame(_parsed(spark, tables_dir))
+    by_event = ev.groupBy(F.col("name").alias("connector"), F.col("source_ts_ms"),
+                          F.col("ord").alias("source_ord")).agg(F.min("collection").alias("event_collection"))
+    by_doc = (ev.withColumn("doc_id", document_id(F.col("after"), F.col("filter")))
+                .filter(F.col("doc_id").isNotNull())
+                .groupBy(F.col("name").alias("connector"), "doc_id")
+                .agg(F.min("collection").alias("doc_collection")))
+    att = attempts(spark, tables_dir)
+    j = (att.join(by_event, ["connector", "source_ts_ms", "source_ord"], "left")
+            .join(by_doc, ["connector", "doc_id"], "left"))
+    match = (F.when(F.col("event_collection").isNotNull(), F.lit("event"))
+              .when(F.col("doc_collection").isNotNull(), F.lit("document")))
+    ok = F.coalesce(F.col("status").between(200, 299), F.lit(False))
+    return j.groupBy(F.col("connector").alias("name"),
+                     F.coalesce("event_collection", "doc_collection").alias("collection"),
+                     match.alias("match")).agg(
+        F.count("*").alias("attempts"), F.countDistinct("request_id").alias("requests"),
+        F.count_if(~ok).alias("failed_attempts"))
