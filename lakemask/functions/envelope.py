@@ -51,20 +51,28 @@ def _vget(v: Column, path: str, typ: str) -> Column:
     return F.try_variant_get(v, path, typ)
 
 
-def _present(v: Column, path: str) -> Column:
-    """The key exists and is not JSON null."""
-    sub = _vget(v, path, "variant")
-    return sub.isNotNull() & ~F.is_variant_null(sub)
+# Casting to a one-field struct succeeds exactly for JSON objects and copies nothing
+# of the object; extracting a sub-variant would copy the value and its key dictionary.
+_PROBE = "struct<__probe:boolean>"
+
+
+def _is_object(v: Column, path: str) -> Column:
+    return _vget(v, path, _PROBE).isNotNull()
 
 
 def _is_container(v: Column, path: str) -> Column:
-    """The value at ``path`` is a JSON object or array."""
-    kind = F.substring(F.schema_of_variant(_vget(v, path, "variant")), 1, 5)
-    return F.coalesce(kind.isin("OBJEC", "ARRAY"), F.lit(False))
+    """The value at ``path`` is a JSON object or array (cheap for scalars)."""
+    return _is_object(v, path) | _vget(v, path, "array<variant>").isNotNull()
 
 
-def _is_object(v: Column, path: str) -> Column:
-    return _vget(v, path, "map<string,variant>").isNotNull()
+def _text_or_json(v: Column, path: str) -> Column:
+    """A scalar as text (objects and arrays as JSON text); null when absent or JSON null."""
+    return _vget(v, path, "string")
+
+
+def _present(v: Column, path: str) -> Column:
+    """The key exists and is not JSON null."""
+    return F.when(_is_object(v, path), F.lit(True)).otherwise(_text_or_json(v, path).isNotNull())
 
 
 def _number(v: Column, path: str) -> Column:
@@ -82,12 +90,15 @@ def _keys(v: Column, path: str) -> Column:
     return F.map_keys(_vget(v, path, "map<string,variant>"))
 
 
+def _extra(keys: Column, allowed: tuple[str, ...]) -> Column:
+    return F.array_except(F.coalesce(keys, F.array().cast("array<string>")), F.array(*[F.lit(k) for k in allowed]))
+
+
 def unknown_keys(v: Column) -> Column:
     """Array of ``struct(level, key)`` for every key outside the envelope type."""
     def level(name: str, path: str, allowed: tuple[str, ...]) -> Column:
-        extra = F.array_except(F.coalesce(_keys(v, path), F.array().cast("array<string>")),
-                               F.array(*[F.lit(k) for k in allowed]))
-        return F.transform(extra, lambda k: F.struct(F.lit(name).alias("level"), k.alias("key")))
+        return F.transform(_extra(_keys(v, path), allowed),
+                           lambda k: F.struct(F.lit(name).alias("level"), k.alias("key")))
 
     return F.concat(
         level("envelope", "$", ENVELOPE_KEYS),
@@ -100,30 +111,37 @@ def _bad_type(v: Column) -> Column:
     checks = [~_is_object(v, "$.payload"), ~_is_object(v, "$.payload.source")]
     checks += [_is_container(v, f"$.payload.{f}") for f in PAYLOAD_TEXT_FIELDS]
     checks += [_is_container(v, f"$.payload.source.{f}") for f in SOURCE_TEXT_FIELDS]
-    snap = _vget(v, "$.payload.source.snapshot", "string")
-    checks.append(_present(v, "$.payload.source.snapshot")
-                  & (_is_container(v, "$.payload.source.snapshot")
-                     | ~snap.isin(*SNAPSHOT_TRUE, *SNAPSHOT_FALSE)))
-    ord_num = _number(v, "$.payload.source.ord").cast("decimal(38,0)")
-    checks.append(_present(v, "$.payload.source.ord")
-                  & (ord_num.isNull() | (ord_num < _INT_MIN) | (ord_num > _INT_MAX)))
-    for path in ("$.payload.ts_ms", "$.payload.source.ts_ms"):
-        n = _number(v, path).cast("decimal(38,0)")
-        checks.append(_present(v, path)
-                      & (n.isNull() | (n < F.lit(_LONG_MIN).cast("decimal(38,0)"))
-                         | (n > F.lit(_LONG_MAX).cast("decimal(38,0)"))))
+    # A marker given as an object or array has JSON text, which is never an allowed marker.
+    snap = _text_or_json(v, "$.payload.source.snapshot")
+    checks.append(snap.isNotNull() & ~snap.isin(*SNAPSHOT_TRUE, *SNAPSHOT_FALSE))
+    for path, lo, hi in (("$.payload.source.ord", _INT_MIN, _INT_MAX),
+                         ("$.payload.ts_ms", _LONG_MIN, _LONG_MAX),
+                         ("$.payload.source.ts_ms", _LONG_MIN, _LONG_MAX)):
+        text = _text_or_json(v, path)
+        n = text.try_cast(_NUM).cast("decimal(38,0)")
+        checks.append(text.isNotNull()
+                      & (n.isNull() | (n < F.lit(lo).cast("decimal(38,0)")) | (n > F.lit(hi).cast("decimal(38,0)"))))
     out = checks[0]
     for c in checks[1:]:
         out = out | F.coalesce(c, F.lit(False))
     return F.coalesce(out, F.lit(False))
 
 
-def reason(line: Column, v: Column) -> Column:
+_TOP_KEYS, _PAYLOAD_KEYS, _SOURCE_KEYS = "_top_keys", "_payload_keys", "_source_keys"
+
+
+def reason(line: Column, v: Column, top_keys: Column | None = None, payload_keys: Column | None = None,
+           source_keys: Column | None = None) -> Column:
     """The first reason the line cannot be bound to the envelope type, or null."""
+    top_keys = top_keys if top_keys is not None else _keys(v, "$")
+    payload_keys = payload_keys if payload_keys is not None else _keys(v, "$.payload")
+    source_keys = source_keys if source_keys is not None else _keys(v, "$.payload.source")
+    unknown = ((F.size(_extra(top_keys, ENVELOPE_KEYS)) > 0) | (F.size(_extra(payload_keys, PAYLOAD_KEYS)) > 0)
+               | (F.size(_extra(source_keys, SOURCE_KEYS)) > 0))
     return (
         F.when(line.rlike(r"^\s*$"), F.lit(BLANK_LINE))
-        .when(v.isNull() | ~_is_object(v, "$"), F.lit(MALFORMED_JSON))
-        .when(F.size(unknown_keys(v)) > 0, F.lit(UNKNOWN_FIELD))
+        .when(top_keys.isNull(), F.lit(MALFORMED_JSON))
+        .when(unknown, F.lit(UNKNOWN_FIELD))
         .when(~_present(v, "$.payload"), F.lit(MISSING_PAYLOAD))
         .when(~_present(v, "$.payload.source"), F.lit(MISSING_SOURCE))
         .when(_bad_type(v), F.lit(BAD_TYPE))
@@ -136,8 +154,17 @@ def validate(df: DataFrame, line_col: str = "line") -> DataFrame:
     No row is dropped: callers split on ``reason`` and either quarantine or fail.
     """
     cleaned = clean_line(F.col(line_col))
-    return (df.withColumn(VARIANT_COL, F.try_parse_json(cleaned))
-              .withColumn("reason", reason(cleaned, F.col(VARIANT_COL))))
+    # The parse and the key lists are produced by one-element generators: filters on
+    # ``reason`` are never pushed below a generator's output, whereas pushing them below
+    # a plain projection would inline the parse into every reference to the variant
+    # (dozens per line).  Each line is parsed once and each key list built once.
+    v = F.col(VARIANT_COL)
+    parsed = df.select("*", F.explode(F.array(F.try_parse_json(cleaned))).alias(VARIANT_COL))
+    keyed = parsed.select("*", F.inline(F.array(F.struct(
+        _keys(v, "$").alias(_TOP_KEYS), _keys(v, "$.payload").alias(_PAYLOAD_KEYS),
+        _keys(v, "$.payload.source").alias(_SOURCE_KEYS)))))
+    out = keyed.withColumn("reason", reason(cleaned, v, F.col(_TOP_KEYS), F.col(_PAYLOAD_KEYS), F.col(_SOURCE_KEYS)))
+    return out.drop(_TOP_KEYS, _PAYLOAD_KEYS, _SOURCE_KEYS)
 
 
 def _text(v: Column, path: str) -> Column:
