@@ -1,9 +1,10 @@
 """The batch masking job: landing folder in, hour-bucketed masked lake out.
 
 Plan: scan every visible file (text source, recursive) -> number lines per file ->
-validate (rejects go to the rejects table) -> bind -> enrich (one ``mapInArrow``
-stage, no shuffle) -> stage the call results once -> replace ``after`` -> write gzip
-JSON lines partitioned by the event hour.  Failed calls go to the dead-letter table in
+validate and bind in one pass -> enrich (one ``mapInArrow`` stage; rejected lines ride
+along uncalled) -> stage the rows once -> split into rejects, dead letters and lake
+rows -> replace ``after`` -> write gzip JSON lines partitioned by the event hour.  Each
+line is scanned and parsed once and each document sent once per run.  Failed calls go to the dead-letter table in
 quarantine mode and fail the job in fail mode; a failed row never reaches the lake,
 because it still holds the raw document.
 """
@@ -65,33 +66,38 @@ def lake_ready(enriched: DataFrame, clock=None) -> DataFrame:
 
 def run_backfill(spark: SparkSession, source_root: str, out: Outputs, transport: tr.Transport, url,
                  *, on_error: str = "quarantine", event_filter=None, overwrite_buckets: bool = False,
-                 max_records_per_file: int | None = None, **enrich_kw) -> None:
-    """Mask every visible landing file into the lake at ``out.lake``.
+                 max_records_per_file: int | None = None, **enrich_kw) -> DataFrame:
+    """Mask every visible landing file into the lake at ``out.lake``; returns the staged rows.
 
     ``event_filter`` (a column over the bound envelope) restricts the run, for example
     to a range of event hours; with ``overwrite_buckets`` exactly the hour buckets the
     run writes are replaced and all others keep their files.
     """
     use_utc(spark)
-    v = validated(read_lines(spark, source_root))
+    rows = envelope.bind(validated(read_lines(spark, source_root)))
+    ok_line = F.col("reason").isNull()
+    if event_filter is not None:
+        rows = rows.filter(ok_line & event_filter)
+    after = F.col("payload.after")
+    enriched = enrich(rows, F.when(ok_line, after), url, transport, on_error=on_error,
+                      send=ok_line & after.isNotNull(), context=("path", "line_no"), **enrich_kw)
+    staged = enrichment.stage(enriched, shared_dir(spark, "masking-stage"))
+    rejects = rejects_of(staged)
     if on_error == "fail":
-        bad = rejects_of(v).limit(1).collect()
+        bad = rejects.limit(1).collect()
         if bad:
             raise ValueError(f"invalid line {bad[0].path}:{bad[0].line_no}: {bad[0].reason}")
-    else:
-        lake.write_table(rejects_of(v), out.rejects)
-    acc = accepted_of(v)
-    if event_filter is not None:
-        acc = acc.filter(event_filter)
-    enriched = mask_envelopes(acc, transport, url, on_error=on_error, **enrich_kw)
-    staged = enrichment.stage(enriched, shared_dir(spark, "masking-stage"))
+    elif event_filter is None:
+        lake.write_table(rejects, out.rejects)
+    acc = staged.filter(ok_line).drop("reason")
     if on_error == "quarantine":
-        lake.write_table(enrichment.dead_letters(staged).withColumn("stage", F.lit("enrich")), out.dead_letters)
+        lake.write_table(enrichment.dead_letters(acc).withColumn("stage", F.lit("enrich")), out.dead_letters)
     if out.audit:
         from lakemask.streaming.jobs import connector_counts
-        lake.write_table(connector_counts(staged), out.audit)
-    lake.write_lake(lake_ready(staged), out.lake, max_records_per_file=max_records_per_file,
+        lake.write_table(connector_counts(acc), out.audit)
+    lake.write_lake(lake_ready(acc), out.lake, max_records_per_file=max_records_per_file,
                     overwrite_buckets=overwrite_buckets)
+    return staged
 
 
 REJECT_SCHEMA = "path STRING, line_no BIGINT, stage STRING, reason STRING, line STRING"

@@ -132,7 +132,7 @@ def compact(spark: SparkSession, root: str, new_root: str, cutoff: str, records_
     numbered = number_within_groups(keyed, "_bucket", ["_key"], out="_seq")
     chunked = numbered.withColumn("_chunk", F.floor((F.col("_seq") - 1) / records_per_file))
     lake.write_lake(chunked.repartition("_bucket", "_chunk"), new_root, mode="errorifexists",
-                    max_records_per_file=records_per_file)
+                    max_records_per_file=records_per_file, rebalance=False)
 
 
 AUDIT_SCHEMA = "connector STRING, name STRING, rows_in BIGINT, sent BIGINT, failed BIGINT, rows_out BIGINT"

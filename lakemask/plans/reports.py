@@ -27,19 +27,27 @@ def _parsed(spark: SparkSession, tables_dir: str, keep=("path", "line_no")) -> D
 
 
 def events_dedup_frame(parsed: DataFrame) -> DataFrame:
-    """One row per source event (name, rs, source_ts_ms, ord), keeping the earliest copy."""
-    keep = F.min(F.struct("ts_ms", "path", "line_no", "op", "collection", "after", "filter"))
-    return (parsed.groupBy("name", "rs", "source_ts_ms", "ord")
-                  .agg(keep.alias("k"), F.count("*").alias("copies"))
-                  .select("name", "rs", "source_ts_ms", "ord", F.col("k.op").alias("op"),
-                          F.col("k.collection").alias("collection"), F.col("k.ts_ms").alias("ts_ms"),
-                          F.col("k.path").alias("path"), F.col("k.line_no").alias("line_no"), "copies",
-                          F.col("k.after").alias("after"), F.col("k.filter").alias("filter")))
+    """One row per source event (name, rs, source_ts_ms, ord), keeping the earliest copy.
+
+    Only compact columns cross the shuffle: the document id and the token of the kept
+    copy's document are computed before aggregating, never the document itself.
+    """
+    compact = parsed.select(
+        "name", "rs", "source_ts_ms", "ord", "ts_ms", "path", "line_no", "op", "collection",
+        document_id(F.col("after"), F.col("filter")).alias("doc_id"),
+        F.when(F.col("after").isNotNull(), F.concat(F.lit("tok_"), F.sha2(F.col("after"), 256))).alias("masked"))
+    keep = F.min(F.struct("ts_ms", "path", "line_no", "op", "collection", "doc_id", "masked"))
+    return (compact.groupBy("name", "rs", "source_ts_ms", "ord")
+                   .agg(keep.alias("k"), F.count("*").alias("copies"))
+                   .select("name", "rs", "source_ts_ms", "ord", F.col("k.op").alias("op"),
+                           F.col("k.collection").alias("collection"), F.col("k.ts_ms").alias("ts_ms"),
+                           F.col("k.path").alias("path"), F.col("k.line_no").alias("line_no"), "copies",
+                           F.col("k.doc_id").alias("doc_id"), F.col("k.masked").alias("masked")))
 
 
 def events_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Redelivered and re-emitted envelopes collapsed to one row per source event."""
-    return events_dedup_frame(_parsed(spark, tables_dir)).drop("after", "filter")
+    return events_dedup_frame(_parsed(spark, tables_dir)).drop("doc_id", "masked")
 
 
 def op_mix_per_collection_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,9 +69,7 @@ def _top_k(df: DataFrame, groups: list[str], order, k: int) -> DataFrame:
 
 def hot_documents_topk(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The k most frequently changed documents per server and collection."""
-    ev = events_dedup_frame(_parsed(spark, tables_dir)) \
-        .withColumn("doc_id", document_id(F.col("after"), F.col("filter"))) \
-        .filter(F.col("doc_id").isNotNull())
+    ev = events_dedup_frame(_parsed(spark, tables_dir)).filter(F.col("doc_id").isNotNull())
     counts = ev.groupBy("name", "collection", "doc_id").agg(F.count("*").alias("events"))
     top = _top_k(counts, ["name", "collection"], [F.col("events").desc(), F.col("doc_id").asc()], k)
     return top.select("name", "collection", "rank", "doc_id", "events")
@@ -74,13 +80,9 @@ def document_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Numbering is skew-safe: the hot document's events are spread over many tasks.
     """
-    ev = events_dedup_frame(_parsed(spark, tables_dir)) \
-        .withColumn("doc_id", document_id(F.col("after"), F.col("filter"))) \
-        .filter(F.col("doc_id").isNotNull())
+    ev = events_dedup_frame(_parsed(spark, tables_dir)).filter(F.col("doc_id").isNotNull())
     numbered = number_within_groups(ev, "doc_id", ["source_ts_ms", "ord", "name", "rs"])
-    return numbered.select("doc_id", "seq", "op", "name", "collection", "source_ts_ms", "ord",
-                           F.when(F.col("after").isNotNull(),
-                                  F.concat(F.lit("tok_"), F.sha2(F.col("after"), 256))).alias("masked"))
+    return numbered.select("doc_id", "seq", "op", "name", "collection", "source_ts_ms", "ord", "masked")
 
 
 def distinct_documents_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -228,8 +230,7 @@ def call_trace_event_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     ev = events_dedup_frame(_parsed(spark, tables_dir))
     by_event = ev.groupBy(F.col("name").alias("connector"), F.col("source_ts_ms"),
                           F.col("ord").alias("source_ord")).agg(F.min("collection").alias("event_collection"))
-    by_doc = (ev.withColumn("doc_id", document_id(F.col("after"), F.col("filter")))
-                .filter(F.col("doc_id").isNotNull())
+    by_doc = (ev.filter(F.col("doc_id").isNotNull())
                 .groupBy(F.col("name").alias("connector"), "doc_id")
                 .agg(F.min("collection").alias("doc_collection")))
     att = attempts(spark, tables_dir)

@@ -41,13 +41,19 @@ def lake_records(df: DataFrame) -> DataFrame:
 
 
 def write_lake(df: DataFrame, root: str, mode: str = "append", max_records_per_file: int | None = None,
-               overwrite_buckets: bool = False) -> None:
+               overwrite_buckets: bool = False, rebalance: bool = True) -> None:
     """Write envelopes (with bucket columns) as gzip JSON lines partitioned by hour.
 
     ``overwrite_buckets`` replaces exactly the hour folders present in ``df`` and leaves
-    every other bucket's files untouched (dynamic partition overwrite).
+    every other bucket's files untouched (dynamic partition overwrite).  ``rebalance``
+    shuffles records by bucket with Spark's rebalance hint: adaptive execution then
+    splits crowded hours (the initial snapshot) and merges sparse ones, so files come
+    out near the advisory partition size instead of one small file per task and hour.
     """
-    w = lake_records(df).write.partitionBy(*BUCKETS).options(**JSON_OPTIONS)
+    records = lake_records(df)
+    if rebalance:
+        records = records.hint("rebalance", *BUCKETS)
+    w = records.write.partitionBy(*BUCKETS).options(**JSON_OPTIONS)
     if max_records_per_file:
         w = w.option("maxRecordsPerFile", str(max_records_per_file))
     if overwrite_buckets:
