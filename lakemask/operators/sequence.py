@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakemask.session import ensure_checkpoint_dir
+
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
         return partitions
@@ -31,6 +33,12 @@ def number_within_groups(df: DataFrame, group: str, order: list[str], out: str =
                 .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in keys])
                 .withColumn("_pid", F.spark_partition_id())
                 .withColumn("_rid", F.monotonically_increasing_id()))
+    # Partition ids and row ids are read twice below (piece counts, and the join back).
+    # Range bounds are sampled from shuffle output whose row order is not fixed, so a
+    # recomputation could place rows differently; a reliable checkpoint in the cluster's
+    # checkpoint folder fixes them once and also survives the loss of an executor.
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = ranged.checkpoint()
     pieces = ranged.groupBy("_pid", group).agg(F.min("_rid").alias("_first"), F.count("*").alias("_n"))
     w = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = pieces.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")

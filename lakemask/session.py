@@ -48,6 +48,17 @@ def ship_package(spark: SparkSession, *modules) -> None:
         _SHIPPED.add(key)
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The cluster's checkpoint folder (``spark.checkpoint.dir``), registering a local one only when unset."""
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir()
+    if not base:
+        conf_dir = sc.getConf().get("spark.checkpoint.dir", None)
+        sc.setCheckpointDir(conf_dir or tempfile.mkdtemp(prefix="run-"))
+        base = sc.getCheckpointDir()
+    return base
+
+
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A fresh folder path under the cluster's shared checkpoint folder.
 
@@ -56,13 +67,7 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     from the running context; only when it is unset (a local session, as in tests) is a
     new folder under the system temporary directory created and registered.
     """
-    sc = spark.sparkContext
-    base = sc.getCheckpointDir()
-    if not base:
-        base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not base:
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
-        base = sc.getCheckpointDir()
+    base = ensure_checkpoint_dir(spark)
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, *parts, uuid.uuid4().hex)
