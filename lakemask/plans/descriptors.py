@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lakemask import tables
 from lakemask.functions import envelope
+from lakemask.session import ensure_checkpoint_dir
 
 NODE_COLUMNS = ["schema_name", "path", "depth", "type", "logical_name", "optional", "version",
                 "default_value", "allowed"]
@@ -73,8 +74,16 @@ def flatten_descriptors(descriptors: DataFrame) -> DataFrame:
 
 
 def _distinct_descriptors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct descriptors with their line counts and sighting range.
+
+    The table is small (one row per descriptor variant) and is read once per nesting
+    level by the flattening loop, so it is checkpointed once instead of re-scanning
+    and re-validating every line at every level.
+    """
+    ensure_checkpoint_dir(spark)
     return descriptor_lines(spark, tables_dir).groupBy("descriptor").agg(
-        F.count("*").alias("lines"), F.min("ts_ms").alias("first_seen_ms"), F.max("ts_ms").alias("last_seen_ms"))
+        F.count("*").alias("lines"), F.min("ts_ms").alias("first_seen_ms"),
+        F.max("ts_ms").alias("last_seen_ms")).checkpoint()
 
 
 def envelope_schema_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
