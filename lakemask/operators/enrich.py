@@ -90,10 +90,6 @@ class VirtualClock:
             self.t += ms
 
 
-class DeadlineExceeded(Exception):
-    pass
-
-
 class CallFailed(RuntimeError):
     pass
 
@@ -294,8 +290,8 @@ def enrich(
     ``body`` is the request text (null rows are passed through with outcome ``skipped``
     and make no call); ``url`` is a constant or a column.  ``send`` overrides which rows
     make a call (default: body not null, or url not null when there is no body).
-    ``on_error="fail"`` fails the task on the first failed or timed-out row, as the
-    reference job does; ``"quarantine"`` keeps the row with its outcome for a dead-letter
+    ``on_error="fail"`` fails the task on the first failed or timed-out row;
+    ``"quarantine"`` keeps the row with its outcome for a dead-letter
     table.  ``context`` names columns handed to the transport's per-call context.
     """
     if capacity < 1:

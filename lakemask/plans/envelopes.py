@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lakemask import tables
 from lakemask.functions import envelope
-from lakemask.functions.documents import bucket_path, event_time, is_visible, utf8_bytes
+from lakemask.functions.documents import bucket_path, event_time, utf8_bytes
 from lakemask.operators import transports as tr
 from lakemask.operators.enrich import enrich
 from lakemask.session import use_utc

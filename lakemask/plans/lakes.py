@@ -13,7 +13,6 @@ from lakemask.operators import transports as tr
 from lakemask.operators.enrich import enrich
 from lakemask.operators.sequence import number_within_groups
 from lakemask.plans import backfill, enrichment
-from lakemask.plans.envelopes import replace_document
 from lakemask.session import shared_dir, use_utc
 from lakemask.sinks import lake
 from lakemask.sources.landing import read_lines

@@ -3,8 +3,8 @@
 Records are written by Spark's JSON source with ``compression=gzip`` at the best zlib
 level, so part files end in ``.json.gz``, each is one complete gzip stream, and records
 are separated by newlines (never run together).  Null fields are written out.  The
-hour bucket comes from a clock column: processing time for the streaming job (as the
-reference job buckets), event time for backfills.
+hour bucket comes from a clock column: processing time for the streaming job, event
+time for backfills and checks.
 """
 
 from __future__ import annotations

@@ -12,7 +12,6 @@ import os
 import tempfile
 import zlib
 
-from pyspark.sql import functions as F
 
 from lakemask.config import JobConfig
 from lakemask.operators import transports as tr

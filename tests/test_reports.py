@@ -9,7 +9,6 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from lakemask.functions import envelope
 from lakemask.operators.sequence import neighbour_gaps, number_within_groups
 from lakemask.plans import descriptors, reports
 from lakemask import tables
