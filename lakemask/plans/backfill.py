@@ -22,7 +22,7 @@ from lakemask.operators import transports as tr
 from lakemask.operators.enrich import Backoff, enrich
 from lakemask.plans import enrichment
 from lakemask.plans.envelopes import replace_document
-from lakemask.session import shared_dir, use_utc
+from lakemask.session import remove_own, shared_dir, use_utc
 from lakemask.sinks import lake
 from lakemask.sources.landing import read_lines
 
@@ -66,8 +66,8 @@ def lake_ready(enriched: DataFrame, clock=None) -> DataFrame:
 
 def run_backfill(spark: SparkSession, source_root: str, out: Outputs, transport: tr.Transport, url,
                  *, on_error: str = "quarantine", event_filter=None, overwrite_buckets: bool = False,
-                 max_records_per_file: int | None = None, **enrich_kw) -> DataFrame:
-    """Mask every visible landing file into the lake at ``out.lake``; returns the staged rows.
+                 max_records_per_file: int | None = None, **enrich_kw) -> None:
+    """Mask every visible landing file into the lake at ``out.lake``.
 
     ``event_filter`` (a column over the bound envelope) restricts the run, for example
     to a range of event hours; with ``overwrite_buckets`` exactly the hour buckets the
@@ -81,7 +81,8 @@ def run_backfill(spark: SparkSession, source_root: str, out: Outputs, transport:
     after = F.col("payload.after")
     enriched = enrich(rows, F.when(ok_line, after), url, transport, on_error=on_error,
                       send=ok_line & after.isNotNull(), context=("path", "line_no"), **enrich_kw)
-    staged = enrichment.stage(enriched, shared_dir(spark, "masking-stage"))
+    stage_dir = shared_dir(spark, "masking-stage")
+    staged = enrichment.stage(enriched, stage_dir)
     rejects = rejects_of(staged)
     if on_error == "fail":
         bad = rejects.limit(1).collect()
@@ -97,7 +98,7 @@ def run_backfill(spark: SparkSession, source_root: str, out: Outputs, transport:
         lake.write_table(connector_counts(acc), out.audit)
     lake.write_lake(lake_ready(acc), out.lake, max_records_per_file=max_records_per_file,
                     overwrite_buckets=overwrite_buckets)
-    return staged
+    remove_own(spark, stage_dir)
 
 
 REJECT_SCHEMA = "path STRING, line_no BIGINT, stage STRING, reason STRING, line STRING"

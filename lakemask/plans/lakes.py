@@ -13,7 +13,7 @@ from lakemask.operators import transports as tr
 from lakemask.operators.enrich import enrich
 from lakemask.operators.sequence import number_within_groups
 from lakemask.plans import backfill, enrichment
-from lakemask.session import shared_dir, use_utc
+from lakemask.session import remove_own, shared_dir, use_utc
 from lakemask.sinks import lake
 from lakemask.sources.landing import read_lines
 
@@ -58,12 +58,14 @@ def replay_dead_letters(spark: SparkSession, out: backfill.Outputs, transport: t
     dead = current_dead_letters(spark, out).select("path", "line_no", "line")
     acc = backfill.accepted_of(backfill.validated(dead))
     enriched = enrich(acc, F.col("payload.after"), url, transport, context=("path", "line_no"), **enrich_kw)
-    staged = enrichment.stage(enriched, shared_dir(spark, "replay-stage"))
+    stage_dir = shared_dir(spark, "replay-stage")
+    staged = enrichment.stage(enriched, stage_dir)
     ok = staged.filter(~enrichment.is_failed())
     n = ok.count()
     if n:
         lake.write_lake(backfill.lake_ready(ok), out.lake)
         ok.select("path", "line_no").write.mode("append").json(os.path.join(out.dead_letters, RESOLVED))
+    remove_own(spark, stage_dir)
     return n
 
 

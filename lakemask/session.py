@@ -48,6 +48,13 @@ def ship_package(spark: SparkSession, *modules) -> None:
         _SHIPPED.add(key)
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created (a staging copy), on whatever file system holds it."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's checkpoint folder (``spark.checkpoint.dir``), registering a local one only when unset."""
     sc = spark.sparkContext
