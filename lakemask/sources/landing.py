@@ -45,27 +45,74 @@ def _reader(spark: SparkSession, stream: bool, **opts):
     return r
 
 
+def _number_runs(batches):
+    """Number lines within each run of equal (path, split) in scan order, across batches."""
+    import numpy as np
+    import pyarrow as pa
+
+    last_key, last_no = None, 0
+    for batch in batches:
+        n = batch.num_rows
+        if n == 0:
+            continue
+        paths = np.asarray(batch.column("path").to_pylist(), dtype=object)
+        blocks = batch.column("_block").to_numpy(zero_copy_only=False)
+        same = np.empty(n, dtype=bool)
+        same[0] = last_key == (paths[0], blocks[0])
+        same[1:] = (paths[1:] == paths[:-1]) & (blocks[1:] == blocks[:-1])
+        idx = np.arange(n)
+        # Index of the latest run start at or before each row; -1 while the row still
+        # continues the run that the previous batch ended with.
+        starts = np.maximum.accumulate(np.where(~same, idx, -1))
+        local = np.where(starts < 0, last_no + idx + 1, idx - starts + 1)
+        last_key, last_no = (paths[-1], blocks[-1]), int(local[-1])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("path"), batch.column("_block"), batch.column("_big"),
+             pa.array(local, pa.int64()), batch.column("line")],
+            names=["path", "_block", "_big", "_local", "line"])
+
+
 def read_lines(spark: SparkSession, root: str, line_numbers: bool = True) -> DataFrame:
     """``path`` (relative to ``root``), ``line_no`` (1-based, optional) and ``line`` of visible files.
 
-    Line numbers are exact even when a large plain file is split over several tasks:
-    each split is numbered locally from the scan order and shifted by the line counts
-    of the file's earlier splits (a small table, joined back).
+    Line numbers are exact and need no shuffle of the lines.  The text source reads a
+    split's lines in order within one task, so each line is first numbered inside its
+    (file, split) run by a vectorized pass over the path and split columns.  Only a file
+    larger than the open-cost floor (``spark.sql.files.openCostInBytes``) can be cut
+    into several splits, and compressed files never are; for those files the line counts
+    of earlier splits come from a small table of (file, split) counts, joined back on the
+    rows of later splits only.
     """
     raw = _reader(spark, False).text(root)
+    floor = _size_floor(spark)
     df = raw.select(_relative(F.col("_metadata.file_path"), root).alias("path"),
                     F.col("_metadata.file_block_start").alias("_block"),
-                    F.monotonically_increasing_id().alias("_rid"),
+                    (F.col("_metadata.file_size") > floor).alias("_big"),
                     _strip(F.col("value")).alias("line"))
     df = df.filter(is_visible(F.col("path")))
     if not line_numbers:
         return df.select("path", "line")
-    pieces = df.groupBy("path", "_block").agg(F.min("_rid").alias("_first"), F.count("*").alias("_n"))
+    from lakemask.session import ship_package
+
+    ship_package(spark)
+    local = df.mapInArrow(_number_runs, "path string, _block bigint, _big boolean, _local bigint, line string")
+    splits = (df.filter(F.col("_big")).groupBy("path", "_block").agg(F.count("*").alias("_n")))
     w = Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = pieces.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
-    numbered = df.join(offsets, ["path", "_block"])
-    return numbered.select("path", (F.col("_offset") + F.col("_rid") - F.col("_first") + 1).alias("line_no"),
-                           "line")
+    offsets = splits.withColumn("_offset", F.sum("_n").over(w)).filter(F.col("_block") > 0).drop("_n")
+    later = local.filter(F.col("_big") & (F.col("_block") > 0)).join(offsets, ["path", "_block"], "left")
+    first = local.filter(~(F.col("_big") & (F.col("_block") > 0))).withColumn("_offset", F.lit(0).cast("bigint"))
+    return first.unionByName(later).select(
+        "path", (F.coalesce("_offset", F.lit(0)) + F.col("_local")).alias("line_no"), "line")
+
+
+def _size_floor(spark: SparkSession) -> int:
+    """Files at most this large are never split by the file source."""
+    raw = spark.conf.get("spark.sql.files.openCostInBytes", "4194304")
+    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30}
+    text = str(raw).strip().lower().rstrip("b")
+    if text and text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(text)
 
 
 def stream_lines(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,

@@ -158,3 +158,29 @@ def test_compaction_file_counts(spark):
     assert set(prof) == {b for b in old if b.startswith("year=2026/month=03/day=01/")}
     for b, r in prof.items():
         assert r.rows == old[b].rows and r.files == -(-r.rows // 2)
+
+
+def test_line_numbers_across_splits_and_batches(spark):
+    # Large plain files are cut into several splits, and splits into several Arrow batches.
+    root = tempfile.mkdtemp(prefix="run-split-")
+    big = [envelope(i, T0 + i) for i in range(1, 3001)]
+    os.makedirs(os.path.join(root, "landing"))
+    with open(os.path.join(root, "landing", "big.json"), "w") as fh:
+        fh.write("".join(line + "\n" for line in big))
+    with open(os.path.join(root, "landing", "small.json"), "w") as fh:
+        fh.write("".join(line + "\n" for line in big[:5]))
+    old = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes",
+                                          "spark.sql.execution.arrow.maxRecordsPerBatch")}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    spark.conf.set("spark.sql.files.openCostInBytes", "4096")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "97")
+    try:
+        df = read_lines(spark, root)
+        assert df.rdd.getNumPartitions() > 3
+        got = sorted((r.path, r.line_no, r.line) for r in df.collect())
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    want = sorted([("landing/big.json", i + 1, line) for i, line in enumerate(big)]
+                  + [("landing/small.json", i + 1, line) for i, line in enumerate(big[:5])])
+    assert got == want
