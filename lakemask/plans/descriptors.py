@@ -32,7 +32,10 @@ def descriptor_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     env = F.col(envelope.VARIANT_COL)
     schema = _get(env, "$.schema", "variant")
     is_obj = _get(env, "$.schema", "map<string,variant>").isNotNull()
-    ts = _get(env, "$.payload.source.ts_ms", "string").try_cast("decimal(38,6)").try_cast("bigint")
+    # The event time counts only where it reads as an integer (a number or numeric text
+    # without a fractional part).
+    num = _get(env, "$.payload.source.ts_ms", "string").try_cast("decimal(38,6)")
+    ts = F.when(num == F.floor(num), num.try_cast("bigint"))
     return v.filter(is_obj).select(F.to_json(schema).alias("descriptor"), ts.alias("ts_ms"))
 
 
