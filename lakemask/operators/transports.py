@@ -80,6 +80,9 @@ class _HttpClient(Client):
 
         self.spec = spec
         self.session = requests.Session()
+        # Looking up proxies and .netrc in the environment on every request costs more
+        # than the rest of the client; it is opt-in.
+        self.session.trust_env = spec.trust_env
         adapter = spec.adapter_factory() if spec.adapter_factory else HTTPAdapter(
             pool_connections=1, pool_maxsize=max(1, spec.pool_size), max_retries=0)
         self.session.mount("http://", adapter)
@@ -112,6 +115,7 @@ class HttpTransport(Transport):
     headers: tuple = ()
     pool_size: int = 200
     adapter_factory: Callable[[], Any] | None = None
+    trust_env: bool = False
 
     def open(self) -> Client:
         return _HttpClient(self)
