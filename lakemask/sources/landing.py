@@ -80,8 +80,7 @@ def read_lines(spark: SparkSession, root: str, line_numbers: bool = True) -> Dat
     (file, split) run by a vectorized pass over the path and split columns.  Only a file
     larger than the open-cost floor (``spark.sql.files.openCostInBytes``) can be cut
     into several splits, and compressed files never are; for those files the line counts
-    of earlier splits come from a small table of (file, split) counts, joined back on the
-    rows of later splits only.
+    of earlier splits come from a small table with one row per later split.
     """
     raw = _reader(spark, False).text(root)
     floor = _size_floor(spark)
@@ -99,10 +98,12 @@ def read_lines(spark: SparkSession, root: str, line_numbers: bool = True) -> Dat
     splits = (df.filter(F.col("_big")).groupBy("path", "_block").agg(F.count("*").alias("_n")))
     w = Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.withColumn("_offset", F.sum("_n").over(w)).filter(F.col("_block") > 0).drop("_n")
-    later = local.filter(F.col("_big") & (F.col("_block") > 0)).join(offsets, ["path", "_block"], "left")
-    first = local.filter(~(F.col("_big") & (F.col("_block") > 0))).withColumn("_offset", F.lit(0).cast("bigint"))
-    return first.unionByName(later).select(
-        "path", (F.coalesce("_offset", F.lit(0)) + F.col("_local")).alias("line_no"), "line")
+    # One row per later split of a large file: adaptive execution broadcasts it while it
+    # is small (the usual case: landing files are small and never split), so the lines
+    # are scanned and numbered once and never shuffled; beyond the broadcast threshold
+    # the join falls back to a shuffle join.
+    numbered = local.join(offsets, ["path", "_block"], "left")
+    return numbered.select("path", (F.coalesce("_offset", F.lit(0)) + F.col("_local")).alias("line_no"), "line")
 
 
 def _size_floor(spark: SparkSession) -> int:

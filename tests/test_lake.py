@@ -184,3 +184,21 @@ def test_line_numbers_across_splits_and_batches(spark):
     want = sorted([("landing/big.json", i + 1, line) for i, line in enumerate(big)]
                   + [("landing/small.json", i + 1, line) for i, line in enumerate(big[:5])])
     assert got == want
+
+
+def test_plans_one_python_stage_and_rebalanced_lake(spark):
+    from pyspark.sql import functions as F
+
+    from lakemask.functions import envelope
+    from lakemask.operators.enrich import enrich
+
+    root = tempfile.mkdtemp(prefix="run-plan-")
+    build(root)
+    rows = envelope.bind(backfill.validated(read_lines(spark, root)))
+    ok = F.col("reason").isNull()
+    enriched = enrich(rows, F.when(ok, F.col("payload.after")), "http://svc.invalid/", tr.LocalTokenizer(),
+                      send=ok & F.col("payload.after").isNotNull())
+    plan = enriched._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow run(") == 1 and plan.count("MapInArrow _number_runs(") == 1
+    records = lake.lake_records(backfill.lake_ready(enriched.filter(ok))).hint("rebalance", *lake.BUCKETS)
+    assert "RebalancePartitions" in records._jdf.queryExecution().optimizedPlan().toString()
