@@ -184,13 +184,13 @@ def train(texts: list[str], toxic: list[bool], landmarks: int = 400, rounds: int
 
     def in_parts(weights: np.ndarray) -> np.ndarray:
         model = Model(weights, 1.0, 0.0)
-        return np.concatenate([model.words(vocabulary[i:i + 50_000]) for i in range(0, len(vocabulary), 50_000)])
+        return np.concatenate([model.words(vocabulary[i:i + 20_000]) for i in range(0, len(vocabulary), 20_000)])
 
     # Texts of each label that hold a subsequence, counted by words that are typical of the label.
     seen = [np.bincount(word_of[(marks == label)[text_of] & fitted[text_of]], minlength=len(vocabulary)) for label in (False, True)]
     by_feature = [np.zeros(FEATURES), np.zeros(FEATURES)]
-    for i in range(0, len(vocabulary), 50_000):
-        rows, features, weights = subsequences(vocabulary[i:i + 50_000])
+    for i in range(0, len(vocabulary), 20_000):
+        rows, features, weights = subsequences(vocabulary[i:i + 20_000])
         for label in (0, 1):
             by_feature[label] += np.bincount(features, seen[label][i + rows] * weights, minlength=FEATURES)
     rate = [f / f.sum() for f in by_feature]
@@ -242,8 +242,8 @@ def worst_of(texts: Iterable[str | None], model: Model, memory: dict[str, float]
         if len(memory) + len(distinct) > MEMORY:
             memory.clear()
         new = [w for w in distinct if w not in memory]
-        for i in range(0, len(new), 50_000):
-            memory.update(zip(new[i:i + 50_000], model.words(new[i:i + 50_000]).tolist()))
+        for i in range(0, len(new), 20_000):
+            memory.update(zip(new[i:i + 20_000], model.words(new[i:i + 20_000]).tolist()))
         for found in block:
             yield max(map(memory.__getitem__, found))
 
@@ -288,7 +288,7 @@ def score(docs: DataFrame, model: Model, text: str = "text") -> Column:
     return probability(text)
 
 
-def document_toxicity(spark: SparkSession, tables_dir: str, per_label: int = 4_000, longest: int = 20_000) -> DataFrame:
+def document_toxicity(spark: SparkSession, tables_dir: str, per_label: int = 3_000, longest: int = 20_000) -> DataFrame:
     """Toxicity of every document, learned from labels outside the held-out fifth."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))

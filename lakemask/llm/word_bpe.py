@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from lakemask.llm.text import library_tokenizer, table, tokenizer_path
 from lakemask.llm.transducer import Transducer, compile_lexicon
 
-MEMORY = 300_000  # words whose ids a task remembers before it starts anew
+MEMORY = 200_000  # words whose ids a task remembers before it starts anew
 BLOCK = 1_000_000  # characters of the texts that are looked up together
 # Characters that Unicode composition leaves alone, whose lower case depends on no neighbour,
 # and that are white space for ``str.split`` just where they are for the vocabulary.
