@@ -44,8 +44,13 @@ def document_id(after: Column, filter_: Column) -> Column:
     return F.coalesce(_oid(after), _oid(filter_))
 
 
+# First and last millisecond of the years 1 to 9999.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
 def event_time(ts_ms: Column) -> Column:
-    return F.timestamp_millis(ts_ms)
+    """Time of an event; one outside the years 1 to 9999 counts as the nearest end of that span."""
+    return F.timestamp_millis(F.when(ts_ms < FIRST_MS, F.lit(FIRST_MS)).when(ts_ms > LAST_MS, F.lit(LAST_MS)).otherwise(ts_ms))
 
 
 def bucket_parts(clock: Column) -> list[Column]:

@@ -75,9 +75,15 @@ def _present(v: Column, path: str) -> Column:
     return F.when(_is_object(v, path), F.lit(True)).otherwise(_text_or_json(v, path).isNotNull())
 
 
+def _whole(text: Column) -> Column:
+    """Numeric text as a decimal without its fraction; null when it is not numeric."""
+    plain = F.when(text.contains("."), F.regexp_replace(text, r"^(\s*[+-]?\d+)\.\d*(\s*)$", "$1$2")).otherwise(text)
+    return plain.try_cast(_NUM)
+
+
 def _number(v: Column, path: str) -> Column:
-    """A JSON number or numeric text as a decimal; null when absent, null or not numeric."""
-    return _vget(v, path, "string").try_cast(_NUM)
+    """A JSON number or numeric text, cut toward zero; null when absent, null or not numeric."""
+    return _whole(_vget(v, path, "string"))
 
 
 def clean_line(line: Column) -> Column:
@@ -118,7 +124,7 @@ def _bad_type(v: Column) -> Column:
                          ("$.payload.ts_ms", _LONG_MIN, _LONG_MAX),
                          ("$.payload.source.ts_ms", _LONG_MIN, _LONG_MAX)):
         text = _text_or_json(v, path)
-        n = text.try_cast(_NUM).cast("decimal(38,0)")
+        n = _whole(text).cast("decimal(38,0)")
         checks.append(text.isNotNull()
                       & (n.isNull() | (n < F.lit(lo).cast("decimal(38,0)")) | (n > F.lit(hi).cast("decimal(38,0)"))))
     out = checks[0]

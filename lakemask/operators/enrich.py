@@ -147,6 +147,9 @@ def _call_row(s: _Settings, client: tr.Client, req: tr.Request, admitted_at: flo
             status, text, retry = None, None, True
             error = f"{type(exc).__name__}: {exc}"
         latencies.append(int(round(clock.now() - t0)))
+        if clock.now() > deadline:  # an answer that comes too late is no answer
+            outcome, error = TIMEOUT, error or "deadline exceeded"
+            break
         if not retry:
             break
         if s.retry.max_attempts is not None and attempts >= s.retry.max_attempts:
@@ -223,10 +226,11 @@ def _make_runner(s: _Settings):
             with lock:
                 busy[0] += 1
                 now_busy = busy[0]
+            submitted = time.monotonic() * 1000.0
 
             def task():
                 try:
-                    return _call_row(s, client, req, time.monotonic() * 1000.0, now_busy)
+                    return _call_row(s, client, req, submitted, now_busy)
                 finally:
                     with lock:
                         busy[0] -= 1

@@ -99,8 +99,9 @@ class _HttpClient(Client):
                 headers["Content-Encoding"] = "gzip"
             if self.spec.content_type:
                 headers["Content-Type"] = self.spec.content_type
+        # A redirect is an answer like any other: following it would send the document elsewhere.
         resp = self.session.request(method, request.url, data=data, headers=headers,
-                                    timeout=(timeout, timeout))
+                                    timeout=(timeout, timeout), allow_redirects=False)
         return Response(resp.status_code, resp.content.decode("utf-8", errors="replace"))
 
     def close(self) -> None:

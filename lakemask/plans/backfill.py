@@ -65,13 +65,15 @@ def lake_ready(enriched: DataFrame, clock=None) -> DataFrame:
 
 
 def run_backfill(spark: SparkSession, source_root: str, out: Outputs, transport: tr.Transport, url,
-                 *, on_error: str = "quarantine", event_filter=None, overwrite_buckets: bool = False,
+                 *, on_error: str = "fail", event_filter=None, overwrite_buckets: bool = False,
                  max_records_per_file: int | None = None, **enrich_kw) -> None:
     """Mask every visible landing file into the lake at ``out.lake``.
 
     ``event_filter`` (a column over the bound envelope) restricts the run, for example
     to a range of event hours; with ``overwrite_buckets`` exactly the hour buckets the
-    run writes are replaced and all others keep their files.
+    run writes are replaced and all others keep their files.  By default the first invalid line or
+    failed call stops the run before anything is written; ``on_error="quarantine"`` keeps such rows
+    in side tables.
     """
     use_utc(spark)
     rows = envelope.bind(validated(read_lines(spark, source_root)))
@@ -82,23 +84,25 @@ def run_backfill(spark: SparkSession, source_root: str, out: Outputs, transport:
     enriched = enrich(rows, F.when(ok_line, after), url, transport, on_error=on_error,
                       send=ok_line & after.isNotNull(), context=("path", "line_no"), **enrich_kw)
     stage_dir = shared_dir(spark, "masking-stage")
-    staged = enrichment.stage(enriched, stage_dir)
-    rejects = rejects_of(staged)
-    if on_error == "fail":
-        bad = rejects.limit(1).collect()
-        if bad:
-            raise ValueError(f"invalid line {bad[0].path}:{bad[0].line_no}: {bad[0].reason}")
-    elif event_filter is None:
-        lake.write_table(rejects, out.rejects)
-    acc = staged.filter(ok_line).drop("reason")
-    if on_error == "quarantine":
-        lake.write_table(enrichment.dead_letters(acc).withColumn("stage", F.lit("enrich")), out.dead_letters)
-    if out.audit:
-        from lakemask.streaming.jobs import connector_counts
-        lake.write_table(connector_counts(acc), out.audit)
-    lake.write_lake(lake_ready(acc), out.lake, max_records_per_file=max_records_per_file,
-                    overwrite_buckets=overwrite_buckets)
-    remove_own(spark, stage_dir)
+    try:
+        staged = enrichment.stage(enriched, stage_dir)
+        rejects = rejects_of(staged)
+        if on_error == "fail":
+            bad = rejects.limit(1).collect()
+            if bad:
+                raise ValueError(f"invalid line {bad[0].path}:{bad[0].line_no}: {bad[0].reason}")
+        elif event_filter is None:
+            lake.write_table(rejects, out.rejects)
+        acc = staged.filter(ok_line).drop("reason")
+        if on_error == "quarantine":
+            lake.write_table(enrichment.dead_letters(acc).withColumn("stage", F.lit("enrich")), out.dead_letters)
+        if out.audit:
+            from lakemask.streaming.jobs import connector_counts
+            lake.write_table(connector_counts(acc), out.audit)
+        lake.write_lake(lake_ready(acc), out.lake, max_records_per_file=max_records_per_file,
+                        overwrite_buckets=overwrite_buckets)
+    finally:  # staged rows hold documents that are not masked
+        remove_own(spark, stage_dir)
 
 
 REJECT_SCHEMA = "path STRING, line_no BIGINT, stage STRING, reason STRING, line STRING"

@@ -42,10 +42,13 @@ def document_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replace_document(df: DataFrame, response_col: str = "call") -> DataFrame:
     """Overwrite ``payload.after`` with the service's answer; every other field is untouched.
 
-    Rows that made no call keep their (null) document.
+    Rows that made no call keep their (null) document.  A row whose call failed has no answer, and
+    replacing its document would lose it: such rows must be kept apart first, and raise an error here.
     """
     call = F.col(response_col)
-    new_after = F.when(call["outcome"] == "skipped", F.col("payload.after")).otherwise(call["response"])
+    new_after = (F.when(call["outcome"] == "skipped", F.col("payload.after"))
+                  .when(call["outcome"] == "ok", call["response"])
+                  .otherwise(F.raise_error(F.lit("a document without an answer cannot be replaced"))))
     return df.withColumn("payload", F.col("payload").withField("after", new_after))
 
 

@@ -57,15 +57,18 @@ def replay_dead_letters(spark: SparkSession, out: backfill.Outputs, transport: t
     use_utc(spark)
     dead = current_dead_letters(spark, out).select("path", "line_no", "line")
     acc = backfill.accepted_of(backfill.validated(dead))
-    enriched = enrich(acc, F.col("payload.after"), url, transport, context=("path", "line_no"), **enrich_kw)
+    enriched = enrich(acc, F.col("payload.after"), url, transport, context=("path", "line_no"),
+                      **({"on_error": "quarantine"} | enrich_kw))
     stage_dir = shared_dir(spark, "replay-stage")
-    staged = enrichment.stage(enriched, stage_dir)
-    ok = staged.filter(~enrichment.is_failed())
-    n = ok.count()
-    if n:
-        lake.write_lake(backfill.lake_ready(ok), out.lake)
-        ok.select("path", "line_no").write.mode("append").json(os.path.join(out.dead_letters, RESOLVED))
-    remove_own(spark, stage_dir)
+    try:
+        staged = enrichment.stage(enriched, stage_dir)
+        ok = staged.filter(~enrichment.is_failed())
+        n = ok.count()
+        if n:
+            lake.write_lake(backfill.lake_ready(ok), out.lake)
+            ok.select("path", "line_no").write.mode("append").json(os.path.join(out.dead_letters, RESOLVED))
+    finally:
+        remove_own(spark, stage_dir)
     return n
 
 
@@ -74,7 +77,8 @@ def rerun_hours(spark: SparkSession, source_root: str, out: backfill.Outputs, tr
     """Re-run the backfill for event times in ``[start, end)``, replacing only those hour buckets."""
     ts = event_time(F.col("payload.source.ts_ms"))
     in_range = (ts >= F.lit(start).cast("timestamp")) & (ts < F.lit(end).cast("timestamp"))
-    rerun = backfill.Outputs(out.lake, out.rejects + "_rerun", out.dead_letters + "_rerun")
+    kw.setdefault("on_error", "quarantine")  # rows that fail again are dead letters like any other
+    rerun = backfill.Outputs(out.lake, out.rejects, out.dead_letters)
     backfill.run_backfill(spark, source_root, rerun, transport, url, event_filter=in_range,
                           overwrite_buckets=True, **kw)
 

@@ -61,6 +61,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     base = sc.getCheckpointDir()
     if not base:
         conf_dir = sc.getConf().get("spark.checkpoint.dir", None)
+        if not conf_dir and not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         sc.setCheckpointDir(conf_dir or tempfile.mkdtemp(prefix="run-"))
         base = sc.getCheckpointDir()
     return base

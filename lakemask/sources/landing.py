@@ -2,10 +2,9 @@
 
 Spark's text source descends into subdirectories (``recursiveFileLookup``), skips
 files and folders whose names start with ``.`` or ``_``, and decompresses ``.gz`` and
-``.deflate`` files by extension.  Lines are split on ``\\n`` only; one trailing
-``\\r`` (CRLF files) and one leading byte-order mark are removed.  The text source
-does not know which line opens a file, so a byte-order mark is dropped from the start
-of any line; a mark there is never part of a valid envelope.
+``.deflate`` files by extension.  Lines are split on ``\\n`` only, and one trailing
+``\\r`` (CRLF files) is removed.  The source itself drops a byte-order mark at the start of a
+file; marks elsewhere are part of the line.
 """
 
 from __future__ import annotations
@@ -14,22 +13,22 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakemask.functions.documents import is_visible
-
-_BOM = "﻿"
+from lakemask.session import shared_dir, ship_package
 
 
 def _strip(line: Column) -> Column:
-    no_bom = F.when(line.startswith(_BOM), line.substr(F.lit(2), F.length(line))).otherwise(line)
-    return F.when(no_bom.endswith("\r"), no_bom.substr(F.lit(1), F.length(no_bom) - 1)).otherwise(no_bom)
+    return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
-def _relative(file_path: Column, root: str) -> Column:
-    """The file's path below ``root`` (URI scheme and root prefix removed, percent-escapes decoded)."""
-    root = root.rstrip("/")
+def _relative(spark: SparkSession, file_path: Column, root: str) -> Column:
+    """The file's path below ``root``, which may be a plain path or a URI (percent-escapes decoded)."""
+    context = spark.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(root)
+    full = folder.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(folder).toUri().getPath()
     # A URI keeps '+' literally, while URL decoding would read it as a space.
     decoded = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
-    plain = F.regexp_replace(decoded, r"^file:(//)?", "")
-    return F.regexp_replace(plain, "^" + _quote(root) + "/", "")
+    plain = F.regexp_replace(decoded, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    return F.regexp_replace(plain, "^" + _quote(full.rstrip("/")) + "/", "")
 
 
 def _quote(s: str) -> str:
@@ -67,9 +66,9 @@ def _number_runs(batches):
         local = np.where(starts < 0, last_no + idx + 1, idx - starts + 1)
         last_key, last_no = (paths[-1], blocks[-1]), int(local[-1])
         yield pa.RecordBatch.from_arrays(
-            [batch.column("path"), batch.column("_block"), batch.column("_big"),
+            [batch.column("path"), batch.column("_block"),
              pa.array(local, pa.int64()), batch.column("line")],
-            names=["path", "_block", "_big", "_local", "line"])
+            names=["path", "_block", "_local", "line"])
 
 
 def read_lines(spark: SparkSession, root: str, line_numbers: bool = True) -> DataFrame:
@@ -77,45 +76,33 @@ def read_lines(spark: SparkSession, root: str, line_numbers: bool = True) -> Dat
 
     Line numbers are exact and need no shuffle of the lines.  The text source reads a
     split's lines in order within one task, so each line is first numbered inside its
-    (file, split) run by a vectorized pass over the path and split columns.  Only a file
-    larger than the open-cost floor (``spark.sql.files.openCostInBytes``) can be cut
-    into several splits, and compressed files never are; for those files the line counts
-    of earlier splits come from a small table with one row per later split.
+    (file, split) run by a vectorized pass over the path and split columns.  Where files
+    were cut into several splits, the line counts of earlier splits are added from a small
+    table with one row per later split.  It is written first, so that the planner knows its
+    true size; files are scanned once more for it.
     """
+    if line_numbers and spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
+        # Both scans must cut files alike, also when executors come or go between them.
+        spark.conf.set("spark.sql.files.minPartitionNum", str(spark.sparkContext.defaultParallelism))
     raw = _reader(spark, False).text(root)
-    floor = _size_floor(spark)
-    df = raw.select(_relative(F.col("_metadata.file_path"), root).alias("path"),
+    df = raw.select(_relative(spark, F.col("_metadata.file_path"), root).alias("path"),
                     F.col("_metadata.file_block_start").alias("_block"),
-                    (F.col("_metadata.file_size") > floor).alias("_big"),
                     _strip(F.col("value")).alias("line"))
     df = df.filter(is_visible(F.col("path")))
     if not line_numbers:
         return df.select("path", "line")
-    from lakemask.session import ship_package
-
     ship_package(spark)
-    local = df.mapInArrow(_number_runs, "path string, _block bigint, _big boolean, _local bigint, line string")
-    splits = (df.filter(F.col("_big")).groupBy("path", "_block").agg(F.count("*").alias("_n")))
+    local = df.mapInArrow(_number_runs, "path string, _block bigint, _local bigint, line string")
+    splits = df.groupBy("path", "_block").agg(F.count("*").alias("_n"))
     w = Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.withColumn("_offset", F.sum("_n").over(w)).filter(F.col("_block") > 0).drop("_n")
-    # One row per later split of a large file: adaptive execution broadcasts it while it
-    # is small (the usual case: landing files are small and never split), so the lines
-    # are scanned and numbered once and never shuffled; beyond the broadcast threshold
-    # the join falls back to a shuffle join.
+    later = splits.withColumn("_offset", F.sum("_n").over(w)).filter(F.col("_block") > 0).drop("_n")
+    folder = shared_dir(spark, "line-offsets")
+    later.write.parquet(folder)
+    offsets = spark.read.schema(later.schema).parquet(folder)
     numbered = local.join(offsets, ["path", "_block"], "left")
     return numbered.select("path", (F.coalesce("_offset", F.lit(0)) + F.col("_local")).alias("line_no"), "line")
 
 
-def _size_floor(spark: SparkSession) -> int:
-    """Files at most this large are never split by the file source."""
-    raw = spark.conf.get("spark.sql.files.openCostInBytes", "4194304")
-    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30}
-    text = str(raw).strip().lower().rstrip("b")
-    if text and text[-1] in units:
-        return int(float(text[:-1]) * units[text[-1]])
-    return int(text)
-
-
 def stream_lines(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
                  max_file_age: str = "36500d") -> DataFrame:
     """The landing folder as a stream of ``path``, ``line``: each new file is read once.
@@ -128,6 +115,6 @@ def stream_lines(spark: SparkSession, root: str, max_files_per_trigger: int | No
     if max_files_per_trigger:
         opts["maxFilesPerTrigger"] = str(max_files_per_trigger)
     raw = _reader(spark, True, **opts).text(root)
-    df = raw.select(_relative(F.col("_metadata.file_path"), root).alias("path"),
+    df = raw.select(_relative(spark, F.col("_metadata.file_path"), root).alias("path"),
                     _strip(F.col("value")).alias("line"))
     return df.filter(is_visible(F.col("path")))

@@ -259,3 +259,30 @@ def test_plan_has_one_python_stage_and_no_shuffle(spark, sf001):
     df = envelopes.mask_documents_with_bucket(spark, sf001)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("MapInArrow") == 1 and "Exchange" not in plan
+
+
+def test_late_answer_is_a_timeout_on_the_real_clock(spark):
+    def slow(resource, request, timeout):
+        time.sleep(0.4)
+        return "late"
+
+    df = spark.createDataFrame([("a",)], "body string")
+    row = enrich(df, F.col("body"), None, tr.FunctionTransport(call=slow), deadline=0.1).select("call.*").first()
+    assert (row.outcome, row.response, row.attempts) == ("timeout", None, 1)
+
+
+def test_redirect_fails_the_row_without_a_second_request(spark):
+    class Redirects(BaseAdapter):
+        def send(self, request, **kw):
+            assert request.url == "http://svc.invalid/", "the redirect was followed"
+            r = requests.Response()
+            r.status_code, r.headers, r.request, r.url = 302, {"Location": "http://other.invalid/"}, request, request.url
+            r._content = b"moved"
+            return r
+
+        def close(self):
+            pass
+
+    df = spark.createDataFrame([("a",)], "body string")
+    row = enrich(df, F.col("body"), "http://svc.invalid/", tr.post_json(adapter_factory=Redirects)).select("call.*").first()
+    assert (row.outcome, row.status, row.attempts, row.response) == ("failed", 302, 1, None)

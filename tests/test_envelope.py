@@ -154,3 +154,14 @@ def test_document_extract_and_replace(spark, sf001):
                      | ~F.expr("r.patch <=> p.patch and r.filter <=> p.filter and r.op <=> p.op"))
     assert wrong.count() == 0
     assert rep.count() == parsed.count()
+
+
+def test_fractions_are_cut_and_far_times_have_a_bucket(spark):
+    from lakemask.functions.documents import bucket_path, event_time
+
+    payload = {"op": "c", "after": None, "source": {"ord": "5.9999999", "ts_ms": 2**63 - 1}, "ts_ms": "1e3"}
+    df = spark.createDataFrame([(json.dumps({"schema": None, "payload": payload}),)], "line string")
+    row = envelope.accepted(df).select(
+        "payload.source.ord", "payload.ts_ms",
+        bucket_path(event_time(F.col("payload.source.ts_ms"))).alias("bucket")).collect()
+    assert [tuple(r) for r in row] == [(5, 1000, "year=9999/month=12/day=31/hour=23")]

@@ -12,6 +12,8 @@ import os
 import tempfile
 import zlib
 
+import pytest
+
 
 from lakemask.config import JobConfig
 from lakemask.operators import transports as tr
@@ -78,7 +80,7 @@ def test_backfill_lake_layout_and_contents(spark):
     root = os.path.join(work, "in")
     files = build(root)
     out = backfill.Outputs(*(os.path.join(work, n) for n in ("lake", "rejects", "dead", "audit")))
-    backfill.run_backfill(spark, root, out, tr.LocalTokenizer(), "http://svc.invalid/")
+    backfill.run_backfill(spark, root, out, tr.LocalTokenizer(), "http://svc.invalid/", on_error="quarantine")
     lines = [(p, i + 1, line) for p, ls in visible(files).items() for i, line in enumerate(ls)]
     accepted = [json.loads(brute.clean(line)) for _, _, line in lines if brute.reason(line) is None]
     rows = lake.lake_rows(lake.read_lake(spark, out.lake)).collect()
@@ -109,7 +111,7 @@ def test_hour_range_rerun_replaces_only_its_buckets(spark):
     root = os.path.join(work, "in")
     build(root)
     out = backfill.Outputs(*(os.path.join(work, n) for n in ("lake", "rejects", "dead", "audit")))
-    backfill.run_backfill(spark, root, out, tr.LocalTokenizer(), "http://svc.invalid/")
+    backfill.run_backfill(spark, root, out, tr.LocalTokenizer(), "http://svc.invalid/", on_error="quarantine")
     before = {f: os.path.getmtime(f) for f in glob.glob(os.path.join(out.lake, "year=2026/month=03/day=0[23]/*/*.gz"))}
     target = glob.glob(os.path.join(out.lake, "year=2026/month=03/day=01/hour=01/*.json.gz"))
     os.remove(target[0])
@@ -127,7 +129,8 @@ def test_stream_restart_keeps_every_line_once(spark):
     cfg = JobConfig(job_name="t", source_dir=root, output_dir=os.path.join(work, "lake"),
                     checkpoint_dir=os.path.join(work, "ck"), service_url="http://svc.invalid/")
     kw = dict(rejects_dir=os.path.join(work, "rej"), dead_letter_dir=os.path.join(work, "dead"),
-              audit_dir=os.path.join(work, "audit"), max_files_per_trigger=2)
+              audit_dir=os.path.join(work, "audit"), max_files_per_trigger=2, on_error="quarantine",
+              trigger={"availableNow": True})
     crashed = {"done": False}
 
     def crash_once(batch_id):
@@ -150,7 +153,8 @@ def test_compaction_file_counts(spark):
     root = os.path.join(work, "in")
     build(root)
     out = backfill.Outputs(*(os.path.join(work, n) for n in ("lake", "rejects", "dead", "audit")))
-    backfill.run_backfill(spark, root, out, tr.LocalTokenizer(), "http://svc.invalid/", max_records_per_file=1)
+    backfill.run_backfill(spark, root, out, tr.LocalTokenizer(), "http://svc.invalid/", max_records_per_file=1,
+                          on_error="quarantine")
     new = os.path.join(work, "compacted")
     lakes.compact(spark, out.lake, new, cutoff="2026-03-02T00:00:00Z", records_per_file=2)
     prof = {r.bucket: r for r in lakes.file_profile(spark, new).collect()}
@@ -202,3 +206,53 @@ def test_plans_one_python_stage_and_rebalanced_lake(spark):
     assert plan.count("MapInArrow run(") == 1 and plan.count("MapInArrow _number_runs(") == 1
     records = lake.lake_records(backfill.lake_ready(enriched.filter(ok))).hint("rebalance", *lake.BUCKETS)
     assert "RebalancePartitions" in records._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_small_files_cut_into_splits_keep_their_numbers(spark):
+    # Splits smaller than the cost of opening a file cut even small files.
+    root = tempfile.mkdtemp(prefix="run-small-")
+    lines = [f"line {i}" for i in range(1000)]
+    with open(os.path.join(root, "a.json"), "w") as fh:
+        fh.write("".join(line + "\n" for line in lines))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+    try:
+        got = sorted((r.line_no, r.line) for r in read_lines(spark, root).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == [(i + 1, line) for i, line in enumerate(lines)]
+
+
+def test_root_as_uri_below_a_hidden_folder(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="run-uri-"), "_wk", "in +1")
+    os.makedirs(root)
+    with open(os.path.join(root, "a.json"), "w", encoding="utf-8") as fh:
+        fh.write("﻿first\n﻿second\r\n")
+    want = [("a.json", 1, "first"), ("a.json", 2, "﻿second")]
+    for path in (root, "file://" + root, "file:" + root + "/"):
+        assert sorted(map(tuple, read_lines(spark, path).collect())) == want
+
+
+def test_replayed_batch_leaves_each_row_in_one_place(spark):
+    work = tempfile.mkdtemp(prefix="run-replay-")
+    root = os.path.join(work, "in")
+    build(root)
+    cfg = JobConfig(job_name="t", source_dir=root, output_dir=os.path.join(work, "lake"),
+                    checkpoint_dir=os.path.join(work, "ck"), service_url="http://svc.invalid/")
+    kw = dict(rejects_dir=os.path.join(work, "rej"), dead_letter_dir=os.path.join(work, "dead"),
+              audit_dir=os.path.join(work, "audit"), on_error="quarantine", trigger={"availableNow": True})
+
+    def refuse(resource, request, timeout):
+        return tr.Response(400, "refused")
+
+    def crash(batch_id):
+        raise RuntimeError("crash after writing, before commit")
+
+    with pytest.raises(Exception):
+        jobs.mask_stream(spark, cfg, tr.FunctionTransport(call=refuse), on_batch_written=crash, **kw).awaitTermination()
+    jobs.mask_stream(spark, cfg, tr.LocalTokenizer(), **kw).awaitTermination()
+    in_lake = lake.lake_rows(lake.read_lake(spark, cfg.output_dir)).where("after is not null").count()
+    dead = spark.read.json(os.path.join(work, "dead")).count()
+    with_document = sum(1 for ls in visible(build(tempfile.mkdtemp(prefix="run-copy-"))).values() for line in ls
+                        if brute.reason(line) is None and json.loads(brute.clean(line))["payload"]["after"] is not None)
+    assert (in_lake, dead) == (0, with_document)
