@@ -20,10 +20,10 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakemask.llm.text import library_tokenizer, table, tokenizer_path
+from lakemask.llm.text import library_tokenizer, staged, table, tokenizer_path
 from lakemask.llm.transducer import Transducer, compile_lexicon
 
 MEMORY = 200_000  # words whose ids a task remembers before it starts anew
@@ -164,10 +164,17 @@ def _encoder(vocabulary: str, lexicon: str) -> Encoder:
 
 
 def frequent_words(docs: DataFrame, text: str = "text", size: int = 65_536) -> DataFrame:
-    """The ``size`` most frequent runs of letters over all texts, ties by the word."""
+    """The most frequent runs of letters over all texts: at most ``size``, and all that are as frequent as any of them.
+
+    The least count is found from the number of words per count, so no task or driver sorts the words.
+    """
     runs = F.explode(F.split(F.lower(text), r"[^\p{L}]+"))
-    return (docs.select(runs.alias("word")).where("word != ''").groupBy("word").count()
-            .orderBy(F.desc("count"), "word").limit(size).select("word"))
+    counted = staged(docs.select(runs.alias("word")).where("word != ''").groupBy("word").agg(F.count("*").alias("n"))
+                     .where("n > 1"), "words")
+    downwards = Window.orderBy(F.desc("n"))  # one row per count that occurs
+    levels = counted.groupBy("n").agg(F.count("*").alias("words")).withColumn("upto", F.sum("words").over(downwards))
+    least = levels.where(F.col("upto") <= size).agg(F.min("n")).first()[0]
+    return counted.where(F.col("n") >= (least or 1 << 62)).select("word")
 
 
 def ship_lexicon(docs: DataFrame, vocabulary: str, text: str = "text", size: int = 65_536) -> str:
