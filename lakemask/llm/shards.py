@@ -63,10 +63,9 @@ def smallest_capacity(sizes: list[int], shards: int) -> int:
 
 
 def _summed(groups: DataFrame, parents: list[Segment], bits: int) -> list[Segment]:
-    """Segments of ``2**bits`` keys within ``parents``, from one aggregation."""
-    inside = F.lit(False)
-    for p in parents:
-        inside = inside | F.col("key").between(p.start, p.start + (1 << p.bits) - 1)
+    """Segments of ``2**bits`` keys within ``parents``, which are equally wide, from one aggregation."""
+    wide = parents[0].bits
+    inside = F.shiftright("key", wide).isin([p.start >> wide for p in parents])
     part = F.shiftright("key", bits)
     rows = (groups.where(inside).groupBy(part.alias("part"))
             .agg(F.sum("size").alias("size"), F.min("key").alias("low"), F.max("key").alias("high")).collect())
