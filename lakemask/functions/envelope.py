@@ -187,7 +187,7 @@ def _variant_or_null(v: Column, path: str) -> Column:
     return F.when(sub.isNotNull() & ~F.is_variant_null(sub), sub)
 
 
-def _integer(v: Column, path: str, typ: str) -> Column:
+def integer(v: Column, path: str, typ: str) -> Column:
     """Integers: absent or null give 0, numeric text is accepted, fractions cut toward zero."""
     return F.coalesce(_number(v, path).try_cast(typ), F.lit(0).cast(typ))
 
@@ -221,9 +221,9 @@ def source_struct(v: Column) -> Column:
     fields = []
     for f in SOURCE_STRUCT.fields:
         if f.name == "ord":
-            c = _integer(v, f"{p}.ord", "int")
+            c = integer(v, f"{p}.ord", "int")
         elif f.name == "ts_ms":
-            c = _integer(v, f"{p}.ts_ms", "bigint")
+            c = integer(v, f"{p}.ts_ms", "bigint")
         elif f.name == "snapshot":
             c = _snapshot(v)
         else:
@@ -241,7 +241,7 @@ def payload_struct(v: Column) -> Column:
         _variant_or_null(v, f"{p}.updateDescription").alias("updateDescription"),
         _text(v, f"{p}.after").alias("after"),
         source_struct(v).alias("source"),
-        _integer(v, f"{p}.ts_ms", "bigint").alias("ts_ms"),
+        integer(v, f"{p}.ts_ms", "bigint").alias("ts_ms"),
         _variant_or_null(v, f"{p}.transaction").alias("transaction"),
     )
 

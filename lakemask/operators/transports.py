@@ -84,7 +84,7 @@ class _HttpClient(Client):
         # than the rest of the client; it is opt-in.
         self.session.trust_env = spec.trust_env
         adapter = spec.adapter_factory() if spec.adapter_factory else HTTPAdapter(
-            pool_connections=1, pool_maxsize=max(1, spec.pool_size), max_retries=0)
+            pool_connections=1, pool_maxsize=max(1, spec.pool_size), pool_block=True, max_retries=0)
         self.session.mount("http://", adapter)
         self.session.mount("https://", adapter)
 
@@ -110,6 +110,7 @@ class _HttpClient(Client):
 
 @dataclass(frozen=True)
 class HttpTransport(Transport):
+    """HTTP calls over at most ``pool_size`` connections per task; further calls wait for a free one."""
     method: str = "POST"
     encoding: str | None = None
     content_type: str | None = None

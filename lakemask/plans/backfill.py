@@ -107,7 +107,7 @@ def run_backfill(spark: SparkSession, source_root: str, out: Outputs, transport:
 
 REJECT_SCHEMA = "path STRING, line_no BIGINT, stage STRING, reason STRING, line STRING"
 DEAD_LETTER_SCHEMA = ("path STRING, line_no BIGINT, outcome STRING, status INT, attempts INT, "
-                      "document STRING, error STRING, line STRING, stage STRING")
+                      "document STRING, error STRING, line STRING, stage STRING, row_no BIGINT, batch STRING")
 
 
 def read_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -115,4 +115,5 @@ def read_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_dead_letters(spark: SparkSession, root: str) -> DataFrame:
+    """Dead letters of a backfill or a stream; those of a stream have a batch and a row number in it."""
     return spark.read.schema(DEAD_LETTER_SCHEMA).json(root)

@@ -4,6 +4,7 @@ re-runs, reconciliation against the input, masking audit, file profile and compa
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from lakemask.sinks import lake
 from lakemask.sources.landing import read_lines
 
 RESOLVED = "_resolved"
+LETTER_KEY = ("path", "line_no", "batch", "row_no")
 
 
 def quarantined(spark: SparkSession, out: backfill.Outputs) -> DataFrame:
@@ -39,11 +41,27 @@ def current_dead_letters(spark: SparkSession, out: backfill.Outputs) -> DataFram
 
     dead = backfill.read_dead_letters(spark, out.dead_letters)
     try:
-        resolved = spark.read.schema("path STRING, line_no BIGINT").json(os.path.join(out.dead_letters, RESOLVED))
+        resolved = spark.read.schema("path STRING, line_no BIGINT, batch STRING, row_no BIGINT") \
+            .json(os.path.join(out.dead_letters, RESOLVED))
         resolved.limit(1).collect()
     except AnalysisException:
         return dead
-    return dead.join(resolved, ["path", "line_no"], "left_anti")
+    # Letters of a backfill have no batch, those of a stream no line number: nulls are equal here.
+    done = resolved.select(*[F.col(c).alias(f"_{c}") for c in LETTER_KEY])
+    same = F.col("path") == F.col("_path")
+    for c in LETTER_KEY[1:]:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    return dead.join(done, same, "left_anti")
+
+
+def _streamed(spark: SparkSession, root: str) -> bool:
+    """Whether ``root`` holds the lake of a stream; a lake that does not exist yet does not."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return lake.is_streamed(lake.read_lake(spark, root))
+    except AnalysisException:
+        return False
 
 
 def replay_dead_letters(spark: SparkSession, out: backfill.Outputs, transport: tr.Transport, url,
@@ -52,10 +70,11 @@ def replay_dead_letters(spark: SparkSession, out: backfill.Outputs, transport: t
 
     Re-parses each dead letter's original line, calls the service again, writes the
     rows that now succeed into the lake and records them as resolved.  Rows that fail
-    again stay dead letters.  Running it again finds nothing left to do.
+    again stay dead letters.  Running it again finds nothing left to do.  In the lake of a stream
+    the rows of a replay are a batch of their own.
     """
     use_utc(spark)
-    dead = current_dead_letters(spark, out).select("path", "line_no", "line")
+    dead = current_dead_letters(spark, out).select(*LETTER_KEY, "line")
     acc = backfill.accepted_of(backfill.validated(dead))
     enriched = enrich(acc, F.col("payload.after"), url, transport, context=("path", "line_no"),
                       **({"on_error": "quarantine"} | enrich_kw))
@@ -65,8 +84,11 @@ def replay_dead_letters(spark: SparkSession, out: backfill.Outputs, transport: t
         ok = staged.filter(~enrichment.is_failed())
         n = ok.count()
         if n:
-            lake.write_lake(backfill.lake_ready(ok), out.lake)
-            ok.select("path", "line_no").write.mode("append").json(os.path.join(out.dead_letters, RESOLVED))
+            streamed = _streamed(spark, out.lake)
+            # Streams file by processing time, backfills by event time.
+            rows = backfill.lake_ready(ok, clock=F.current_timestamp() if streamed else None)
+            lake.write_lake(rows, out.lake, batch=f"replay-{uuid.uuid4().hex}" if streamed else None)
+            ok.select(*LETTER_KEY).write.mode("append").json(os.path.join(out.dead_letters, RESOLVED))
     finally:
         remove_own(spark, stage_dir)
     return n
@@ -74,7 +96,13 @@ def replay_dead_letters(spark: SparkSession, out: backfill.Outputs, transport: t
 
 def rerun_hours(spark: SparkSession, source_root: str, out: backfill.Outputs, transport: tr.Transport, url,
                 start: str, end: str, **kw) -> None:
-    """Re-run the backfill for event times in ``[start, end)``, replacing only those hour buckets."""
+    """Re-run the backfill for event times in ``[start, end)``, replacing only those hour buckets.
+
+    The lake of a stream is filed by processing time, so no range of its hours holds a range of
+    event times; such a lake is refused before anything is read or written.
+    """
+    if _streamed(spark, out.lake):
+        raise ValueError(f"{out.lake} is filed by processing time; rerun hours of a backfill's lake only")
     ts = event_time(F.col("payload.source.ts_ms"))
     in_range = (ts >= F.lit(start).cast("timestamp")) & (ts < F.lit(end).cast("timestamp"))
     kw.setdefault("on_error", "quarantine")  # rows that fail again are dead letters like any other

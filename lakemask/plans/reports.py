@@ -26,33 +26,36 @@ def _parsed(spark: SparkSession, tables_dir: str, keep=("path", "line_no")) -> D
     return tables.parsed_visible(spark, tables_dir, keep=keep)
 
 
-def events_dedup_frame(parsed: DataFrame) -> DataFrame:
+def events_dedup_frame(parsed: DataFrame, documents: bool = True) -> DataFrame:
     """One row per source event (name, rs, source_ts_ms, ord), keeping the earliest copy.
 
     Only compact columns cross the shuffle: the document id and the token of the kept
-    copy's document are computed before aggregating, never the document itself.
+    copy's document are computed before aggregating, never the document itself, and only
+    with ``documents``.
     """
-    compact = parsed.select(
-        "name", "rs", "source_ts_ms", "ord", "ts_ms", "path", "line_no", "op", "collection",
-        document_id(F.col("after"), F.col("filter")).alias("doc_id"),
-        F.when(F.col("after").isNotNull(), F.concat(F.lit("tok_"), F.sha2(F.col("after"), 256))).alias("masked"))
-    keep = F.min(F.struct("ts_ms", "path", "line_no", "op", "collection", "doc_id", "masked"))
+    of_document = {
+        "doc_id": document_id(F.col("after"), F.col("filter")),
+        "masked": F.when(F.col("after").isNotNull(), F.concat(F.lit("tok_"), F.sha2(F.col("after"), 256))),
+    } if documents else {}
+    compact = parsed.select("name", "rs", "source_ts_ms", "ord", "ts_ms", "path", "line_no", "op", "collection",
+                            *[c.alias(k) for k, c in of_document.items()])
+    keep = F.min(F.struct("ts_ms", "path", "line_no", "op", "collection", *of_document))
     return (compact.groupBy("name", "rs", "source_ts_ms", "ord")
                    .agg(keep.alias("k"), F.count("*").alias("copies"))
                    .select("name", "rs", "source_ts_ms", "ord", F.col("k.op").alias("op"),
                            F.col("k.collection").alias("collection"), F.col("k.ts_ms").alias("ts_ms"),
                            F.col("k.path").alias("path"), F.col("k.line_no").alias("line_no"), "copies",
-                           F.col("k.doc_id").alias("doc_id"), F.col("k.masked").alias("masked")))
+                           *[F.col(f"k.{k}").alias(k) for k in of_document]))
 
 
 def events_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Redelivered and re-emitted envelopes collapsed to one row per source event."""
-    return events_dedup_frame(_parsed(spark, tables_dir)).drop("doc_id", "masked")
+    return events_dedup_frame(_parsed(spark, tables_dir), documents=False)
 
 
 def op_mix_per_collection_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct change events per server, collection and event hour, split by operation."""
-    ev = events_dedup_frame(_parsed(spark, tables_dir))
+    ev = events_dedup_frame(_parsed(spark, tables_dir), documents=False)
     op = F.col("op")
     return ev.groupBy("name", "collection",
                       F.date_trunc("hour", event_time(F.col("source_ts_ms"))).alias("hour")).agg(
@@ -196,8 +199,7 @@ def source_file_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     v = tables.validated_lines(spark, tables_dir)
     ts = F.when(F.col("reason").isNull(),
-                F.coalesce(F.try_variant_get(F.col(envelope.VARIANT_COL), "$.payload.source.ts_ms", "string")
-                           .try_cast("decimal(38,6)").try_cast("bigint"), F.lit(0).cast("bigint")))
+                envelope.integer(F.col(envelope.VARIANT_COL), "$.payload.source.ts_ms", "bigint"))
     per_file = v.groupBy("path").agg(
         F.count("*").alias("lines"),
         F.count_if(F.col("reason") == envelope.BLANK_LINE).alias("blank_lines"),

@@ -17,6 +17,7 @@ from lakemask.functions import envelope
 from lakemask.functions.documents import bucket_parts
 
 BUCKETS = ["year", "month", "day", "hour"]
+BATCH = "batch"  # one more folder level in the lake of a stream
 
 JSON_OPTIONS = {
     "compression": "gzip",
@@ -40,8 +41,13 @@ def lake_records(df: DataFrame) -> DataFrame:
     return df.select("schema", "payload", *BUCKETS)
 
 
+def is_streamed(lake: DataFrame) -> bool:
+    """Whether a lake that was read has a folder level for micro-batches below the hours."""
+    return BATCH in lake.columns
+
+
 def write_lake(df: DataFrame, root: str, mode: str = "append", max_records_per_file: int | None = None,
-               overwrite_buckets: bool = False, rebalance: bool = True) -> None:
+               overwrite_buckets: bool = False, rebalance: bool = True, batch: str | None = None) -> None:
     """Write envelopes (with bucket columns) as gzip JSON lines partitioned by hour.
 
     ``overwrite_buckets`` replaces exactly the hour folders present in ``df`` and leaves
@@ -49,11 +55,15 @@ def write_lake(df: DataFrame, root: str, mode: str = "append", max_records_per_f
     shuffles records by bucket with Spark's rebalance hint: adaptive execution then
     splits crowded hours (the initial snapshot) and merges sparse ones, so files come
     out near the advisory partition size instead of one small file per task and hour.
+    ``batch`` names the folder below the hours that a streamed lake needs.
     """
     records = lake_records(df)
     if rebalance:
         records = records.hint("rebalance", *BUCKETS)
-    w = records.write.partitionBy(*BUCKETS).options(**JSON_OPTIONS)
+    levels = BUCKETS
+    if batch is not None:
+        records, levels = records.withColumn(BATCH, F.lit(batch)), [*BUCKETS, BATCH]
+    w = records.write.partitionBy(*levels).options(**JSON_OPTIONS)
     if max_records_per_file:
         w = w.option("maxRecordsPerFile", str(max_records_per_file))
     if overwrite_buckets:

@@ -256,3 +256,52 @@ def test_replayed_batch_leaves_each_row_in_one_place(spark):
     with_document = sum(1 for ls in visible(build(tempfile.mkdtemp(prefix="run-copy-"))).values() for line in ls
                         if brute.reason(line) is None and json.loads(brute.clean(line))["payload"]["after"] is not None)
     assert (in_lake, dead) == (0, with_document)
+
+
+def with_documents(files) -> int:
+    return sum(1 for ls in visible(files).values() for line in ls
+               if brute.reason(line) is None and json.loads(brute.clean(line))["payload"]["after"] is not None)
+
+
+def test_dead_letters_of_a_stream_are_replayed_once(spark):
+    work = tempfile.mkdtemp(prefix="run-letters-")
+    root = os.path.join(work, "in")
+    files = build(root)
+    out = backfill.Outputs(*(os.path.join(work, n) for n in ("lake", "rejects", "dead", "audit")))
+    cfg = JobConfig(job_name="t", source_dir=root, output_dir=out.lake, checkpoint_dir=os.path.join(work, "ck"),
+                    service_url="http://svc.invalid/")
+
+    def refuse(resource, request, timeout):
+        return tr.Response(400, "refused")
+
+    jobs.mask_stream(spark, cfg, tr.FunctionTransport(call=refuse), rejects_dir=out.rejects,
+                     dead_letter_dir=out.dead_letters, audit_dir=out.audit, max_files_per_trigger=2,
+                     on_error="quarantine", trigger={"availableNow": True}).awaitTermination()
+    assert lakes.current_dead_letters(spark, out).count() == with_documents(files)
+    # The repeated line of one file is two dead letters, and both come back.
+    assert lakes.replay_dead_letters(spark, out, tr.LocalTokenizer(), cfg.service_url) == with_documents(files)
+    assert lakes.replay_dead_letters(spark, out, tr.LocalTokenizer(), cfg.service_url) == 0
+    rows = lake.read_lake(spark, out.lake)
+    assert rows.count() == sum(1 for ls in visible(files).values() for line in ls if brute.reason(line) is None)
+    assert lakes.unmasked_check(rows).where("unmasked > 0").isEmpty()
+    assert lakes.current_dead_letters(spark, out).isEmpty()
+    with pytest.raises(ValueError, match="processing time"):
+        lakes.rerun_hours(spark, root, out, tr.LocalTokenizer(), cfg.service_url, "2026-03-01T00:00:00Z",
+                          "2026-03-02T00:00:00Z")
+
+
+def test_configuration_without_checkpoint_is_a_backfill(spark):
+    work = tempfile.mkdtemp(prefix="run-config-")
+    root = os.path.join(work, "in")
+    files = build(root)
+    cfg = JobConfig(job_name="t", source_dir=root, output_dir=os.path.join(work, "lake"),
+                    service_url="http://svc.invalid/", async_capacity=3)
+    dirs = dict(rejects_dir=os.path.join(work, "rej"), dead_letter_dir=os.path.join(work, "dead"),
+                audit_dir=os.path.join(work, "audit"))
+    with pytest.raises(ValueError, match="invalid line"):
+        jobs.start(spark, cfg, tr.LocalTokenizer(), **dirs)
+    assert not os.path.exists(cfg.output_dir)
+    assert jobs.start(spark, cfg, tr.LocalTokenizer(), on_error="quarantine", **dirs) is None
+    assert lake.read_lake(spark, cfg.output_dir).count() == sum(
+        1 for ls in visible(files).values() for line in ls if brute.reason(line) is None)
+    assert not lake.is_streamed(lake.read_lake(spark, cfg.output_dir))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import json
+import math
 from collections import Counter, defaultdict
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from lakemask.operators.sequence import neighbour_gaps, number_within_groups
 from lakemask.plans import descriptors, reports
 from lakemask import tables
+from tests import brute
 
 
 @pytest.fixture(scope="module")
@@ -126,8 +129,6 @@ def test_schema_fields_shape(spark, sf001):
 
 
 def test_reject_summary_and_unknown_fields(spark, sf001):
-    from tests import brute
-
     lines = tables.change_lines(spark, sf001).collect()
     c = Counter(brute.reason(r.line) for r in lines)
     got = {r.reason: r.lines for r in reports.reject_reason_summary(spark, sf001).collect()}
@@ -146,3 +147,97 @@ def test_reject_summary_and_unknown_fields(spark, sf001):
                 unknown[("source", k)] += 1
     got = {(r.level, r.key): r.lines for r in reports.unknown_field_inventory(spark, sf001).collect()}
     assert got == dict(unknown)
+
+
+def _day(ms):
+    return datetime.fromtimestamp(ms / 1000, UTC).date()
+
+
+def test_operations_per_hour(spark, sf001, parsed):
+    want = defaultdict(Counter)
+    for e in _events(parsed).values():
+        hour = datetime.fromtimestamp(e["source_ts_ms"] // 3_600_000 * 3600, UTC).replace(tzinfo=None)
+        want[(e["name"], e["collection"], hour)][e["op"] if e["op"] in ("c", "r", "u", "d") else "other"] += 1
+    df = reports.op_mix_per_collection_hour(spark, sf001)
+    assert "sha2" not in df._jdf.queryExecution().optimizedPlan().toString()
+    rows = df.select("*", F.date_format("hour", "yyyy-MM-dd HH").alias("h")).collect()
+    got = {(r.name, r.collection, r.h): (r.events, r.creates, r.reads, r.updates, r.deletes, r.other_ops) for r in rows}
+    assert got == {(n, c, f"{h:%Y-%m-%d %H}"): (k.total(), k["c"], k["r"], k["u"], k["d"], k["other"])
+                   for (n, c, h), k in want.items()}
+
+
+def test_lag_and_late_rows(spark, sf001, parsed):
+    modified = {r.path: r.ms for r in tables.table(spark, sf001, "source_files").select(
+        "path", F.unix_millis("modified_at").alias("ms")).collect()}
+    lags, late = defaultdict(list), defaultdict(list)
+    for r in parsed:
+        lags[(r["name"], _day(r["source_ts_ms"]))].append(r["ts_ms"] - r["source_ts_ms"])
+        late[(r["name"], _day(r["source_ts_ms"]))].append(modified[r["path"]] - r["source_ts_ms"])
+    got = {(r.name, r.event_day): (r.rows, r.late_rows, r.max_lag_ms) for r in reports.stream_late_rows(spark, sf001).collect()}
+    assert got == {k: (len(v), sum(x > 3_600_000 for x in v), max(v)) for k, v in late.items()}
+    rows = reports.capture_lag_percentiles(spark, sf001).collect()
+    assert {(r.name, r.event_day): r.rows for r in rows} == {k: len(v) for k, v in lags.items()}
+    for r in rows:
+        ordered = sorted(lags[(r.name, r.event_day)])
+        for q, value in ((0.5, r.p50_ms), (0.95, r.p95_ms), (0.99, r.p99_ms)):
+            assert value == ordered[max(math.ceil(q * len(ordered)) - 1, 0)]
+
+
+def test_document_sizes(spark, sf001, parsed):
+    sizes = defaultdict(list)
+    for r in parsed:
+        if r["after"] is not None:
+            sizes[(r["name"], r["collection"])].append(len(r["after"].encode()))
+    rows = reports.document_size_profile(spark, sf001).collect()
+    assert {(r.name, r.collection): (r.docs, r.min_bytes, r.max_bytes) for r in rows} == {
+        k: (len(v), min(v), max(v)) for k, v in sizes.items()}
+    for r in rows:
+        assert r.mean_bytes == pytest.approx(sum(sizes[(r.name, r.collection)]) / r.docs)
+
+
+def test_unmasked_fields(spark, sf001, parsed):
+    want = {}
+    for r in parsed:
+        held = [out for field, out in (("filter", "filter"), ("patch", "patch"), ("update_description", "updateDescription"))
+                if r[field] is not None]
+        if held:
+            want[(r["path"], r["line_no"])] = held
+    assert {(r.path, r.line_no): r.fields for r in reports.unmasked_content_audit(spark, sf001).collect()} == want
+
+
+def test_registry(spark, sf001, parsed):
+    registry = {r.server_name: r for r in tables.table(spark, sf001, "connectors").collect()}
+    want = {}
+    for key, n in Counter((r["name"], r["rs"], r["db"], r["collection"]) for r in parsed).items():
+        entry = registry.get(key[0])
+        want[key] = (n, entry is not None, entry is not None and (entry.replica_set, entry.db) == key[1:3]
+                     and key[3] in (entry.collections or []))
+    assert {(r.name, r.rs, r.db, r.collection): (r.rows, r.registered, r.consistent)
+            for r in reports.connector_registry_check(spark, sf001).collect()} == want
+
+
+def test_snapshots_and_files(spark, sf001):
+    snapshots, files = defaultdict(list), defaultdict(Counter)
+    times = defaultdict(list)
+    for r in tables.change_lines(spark, sf001).collect():
+        reason = brute.reason(r.line)
+        files[r.path]["lines"] += 1
+        files[r.path]["blank"] += reason == "blank_line"
+        files[r.path]["rejected"] += reason is not None
+        if reason is None:
+            source = brute.parse(r.line)["payload"]["source"]
+            event_ms = brute.integer(source.get("ts_ms"))
+            times[r.path].append(event_ms)
+            marker = {True: "true", False: "false"}.get(source.get("snapshot"), source.get("snapshot"))
+            hidden = any(part.startswith((".", "_")) for part in r.path.split("/"))
+            if marker in ("true", "last", "incremental") and not hidden:
+                snapshots[(source.get("name"), source.get("collection"))].append((marker, event_ms))
+    got = {(r.name, r.collection): (r.snapshot_lines, r.incremental_lines, r.last_marker, r.first_ms, r.last_ms)
+           for r in reports.snapshot_progress(spark, sf001).collect()}
+    assert got == {k: (len(v), sum(m == "incremental" for m, _ in v), any(m == "last" for m, _ in v),
+                       min(t for _, t in v), max(t for _, t in v)) for k, v in snapshots.items()}
+    for r in reports.source_file_profile(spark, sf001).collect():
+        seen, ms = files[r.path], times[r.path]
+        assert (r.lines, r.blank_lines, r.rejected_lines, r.accepted_lines) == (
+            seen["lines"], seen["blank"], seen["rejected"], seen["lines"] - seen["rejected"])
+        assert (r.min_event_ms, r.max_event_ms) == (min(ms, default=None), max(ms, default=None))
