@@ -9,7 +9,9 @@ exactly.  Linked texts form classes.
 Buckets are never paired in full.  Every text of a bucket is compared with a pivot; texts
 that are in one class by then need no comparison, and further pivots serve only buckets that
 still hold several classes, until none does.  So a large group of copies costs one comparison
-per text, and no link is lost that could join two classes.
+per text, and no link is lost that could join two classes.  Later pivots meet only texts that
+share enough shingles to be similar at all, so texts that resemble many others without being
+linked to them make few pairs.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakemask.llm.text import staged, table, words
@@ -99,7 +101,11 @@ def probability_jaccard(a: np.ndarray, b: np.ndarray) -> float:
 
 
 def _signed(texts: DataFrame, bands: int, rows: int) -> DataFrame:
-    """(key, bag, bands) of texts (key, text) that have words: sorted 32-bit shingles, and a bucket per band."""
+    """(key, bag, kinds, bands) of texts (key, text) that have words.
+
+    ``bag`` holds the 32-bit shingles with their repeats, ``kinds`` is the number of different
+    ones, and ``bands`` has a bucket per band.
+    """
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -111,11 +117,12 @@ def _signed(texts: DataFrame, bands: int, rows: int) -> DataFrame:
                 for i in range(rows):
                     bucket = _mixed(bucket + winner[:, i::rows] + _MIX)
                 ends = np.cumsum(np.bincount(text, weight, minlength=len(part))).astype(int)
-                bags = np.split(np.repeat(shingle.astype("<u4"), weight), ends[:-1])
-                yield pd.DataFrame({"key": part["key"].to_numpy(), "bag": [b.tobytes() for b in bags],
-                                    "bands": list(bucket.view(np.int64))})[[len(b) > 0 for b in bags]]
+                bags = np.split(np.repeat(shingle.astype(np.uint32).view(np.int32), weight), ends[:-1])
+                kinds = np.bincount(text, minlength=len(part))
+                yield pd.DataFrame({"key": part["key"].to_numpy(), "bag": bags, "kinds": kinds,
+                                    "bands": list(bucket.view(np.int64))})[kinds > 0]
 
-    return texts.mapInPandas(blocks, "key bigint, bag binary, bands array<bigint>")
+    return texts.mapInPandas(blocks, "key bigint, bag array<int>, kinds int, bands array<bigint>")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -140,12 +147,26 @@ def components(links: DataFrame) -> DataFrame:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
+def may_be_similar(similarity: float) -> Column:
+    """Whether bags ``bag_a`` and ``bag_b`` share enough shingles; true for all pairs that are similar enough.
+
+    With u and v, the shares of each bag that the other one lacks, their similarity is at most
+    the mean of (1 - u) / (1 + u) and (1 - v) / (1 + v).
+    """
+    def enough(shared: Column) -> Column:
+        u, v = ((F.col(f"kinds_{k}") - shared) / F.size(f"bag_{k}") for k in "ab")
+        return (1 - u) / (1 + u) + (1 - v) / (1 + v) >= 2 * similarity - 1e-9
+
+    # An array of one number, so that the shared shingles are counted once for both shares.
+    return F.exists(F.array(F.size(F.array_intersect("bag_a", "bag_b"))), enough)
+
+
 def _linked(pairs: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) of keys whose bags are similar enough."""
 
     @F.pandas_udf("double")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([probability_jaccard(np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4")) for x, y in zip(a, b)], dtype=float)
+        return pd.Series([probability_jaccard(x, y) for x, y in zip(a, b)], dtype=float)
 
     of_a, of_b = (bags.select(F.col("key").alias(k), F.col("bag").alias(f"bag_{k}")) for k in "ab")
     return pairs.join(of_a, "a").join(of_b, "b").where(similar("bag_a", "bag_b") >= similarity).select("a", "b")
@@ -167,7 +188,7 @@ def text_classes(texts: DataFrame, similarity: float = SIMILARITY, bands: int =
     shared = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("key").alias("pivot")).where("n > 1")
     members = staged(members.join(shared, "bucket").select("bucket", "key", "pivot"), "buckets")
     keys = members.select("key").distinct()
-    bags = staged(signed.select("key", "bag").join(keys, "key", "left_semi").dropDuplicates(["key"]), "bags")
+    bags = staged(signed.select("key", "bag", "kinds").join(keys, "key", "left_semi").dropDuplicates(["key"]), "bags")
     labels = staged(keys.select("key", F.col("key").alias("root")), "labels")
 
     # One comparison for each text first: most copies join their class by it.
@@ -186,15 +207,17 @@ def text_classes(texts: DataFrame, similarity: float = SIMILARITY, bands: int =
         order = Window.partitionBy("bucket").orderBy("n", "root", "key")
         ranked = open_ones.join(sizes, ["bucket", "root"]).withColumn("place", F.row_number().over(order))
         chosen = staged(ranked.where(F.col("place") <= pivots).select("bucket", F.col("key").alias("b"), F.col("root").alias("of_b")), "pivots")
-        pairs = (open_ones.join(chosen, "bucket").where("root != of_b")
-                 .select(F.greatest("key", "b").alias("a"), F.least("key", "b").alias("b")).distinct()
+        of_a, of_b = (bags.select(F.col("key").alias(k), F.col("bag").alias(f"bag_{k}"), F.col("kinds").alias(f"kinds_{k}")) for k in "ab")
+        pairs = (open_ones.withColumnRenamed("key", "a").join(of_a, "a").join(chosen.join(of_b, "b"), "bucket")
+                 .where((F.col("root") != F.col("of_b")) & may_be_similar(similarity))
+                 .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
                  .join(tried.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), ["a", "b"], "left_anti"))
         pairs = staged(pairs, "pairs")
         labels = _relabel(labels, staged(_linked(pairs, bags, similarity), "links"))
         tried = tried.unionByName(pairs)
         # A pivot has met all other classes of its bucket, so it can leave.
         members = open_ones.select("bucket", "key").join(chosen.select("bucket", F.col("b").alias("key")), ["bucket", "key"], "left_anti")
-        pivots *= 2
+        pivots *= 8
 
 
 def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
