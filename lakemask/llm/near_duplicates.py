@@ -194,7 +194,7 @@ def text_classes(texts: DataFrame, similarity: float = SIMILARITY, bands: int =
     # One comparison for each text first: most copies join their class by it.
     first = members.where("key != pivot").groupBy("key").agg(F.min("pivot").alias("b")).select(F.col("key").alias("a"), "b")
     labels = _relabel(labels, staged(_linked(first, bags, similarity), "links"))
-    members, tried, pivots = members.select("bucket", "key"), staged(first, "tried"), 1
+    members, tried, pivots = members.select("bucket", "key"), staged(first, "tried"), 4
     while True:
         # Buckets that still hold several classes.
         placed = members.join(labels, "key")
