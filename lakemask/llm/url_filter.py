@@ -2,7 +2,8 @@
 
 Listed rules judge the pages they fit.  For all other pages the host decides: trust flows
 from hosts with allowed pages along links, distrust flows backwards from hosts with blocked
-pages to those that link there, both by personalised PageRank.
+pages to those that link there.  Both are shares of the personalised PageRank around the host,
+so they mean the same in a graph of any size.
 """
 
 from __future__ import annotations
@@ -40,14 +41,15 @@ def host_edges(pages: DataFrame) -> DataFrame:
     """Distinct links (source, target) between hosts, for pages with columns host and html.
 
     Links with a host of their own count, and so does the tie between a host and its parent
-    domain, in both directions: it joins hosts whose pages link only within the site.
+    domain, in both directions: it joins hosts whose pages link only within the site.  Top-level
+    domains join nothing, since the sites below them have different owners.
     """
     links = F.regexp_extract_all("html", F.lit(r"(?i)\b(?:href|src)\s*=\s*[\"']?(?:[a-z][a-z0-9+.-]*:)?//([^/?#\"'\s>]+)"), F.lit(1))
     linked = pages.select(F.col("host").alias("source"), F.explode(F.array_distinct(links)).alias("target")) \
         .withColumn("target", F.translate("target", UPPER, LOWER)).distinct()
-    # a.b.c has the parents b.c and c.
+    # a.b.c has the parent b.c.
     labels = F.split("host", r"\.")
-    chain = F.transform(F.sequence(F.lit(1), F.size(labels)),
+    chain = F.transform(F.sequence(F.lit(1), F.greatest(F.size(labels) - 1, F.lit(1))),
                         lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     ties = pages.select("host").distinct().select(chain.alias("c")).select(
         F.explode(F.arrays_zip(F.slice("c", 1, F.size("c") - 1).alias("a"), F.slice("c", 2, F.size("c")).alias("b"))).alias("t"))
@@ -57,16 +59,18 @@ def host_edges(pages: DataFrame) -> DataFrame:
 
 
 def spread(edges: DataFrame, seeds: DataFrame, rounds: int = 12, follow: float = 0.85, checkpoint_every: int = 4) -> DataFrame:
-    """Personalised PageRank (host, rank) from ``seeds`` (host, rank) along ``edges``; ranks keep their sum.
+    """Share (host, rank) that ``seeds`` (host, rank) have in what a surfer visits from each host against ``edges``.
 
-    Each round passes on the share ``follow`` of every rank over its links and gives the rest to
-    the seeds.  Hosts without links out pass nothing on.  What ``rounds`` leave out is at most
-    ``follow ** rounds``.
+    This is the personalised PageRank of the host, summed over the seeds.  The surfer goes on with
+    chance ``follow`` and takes any link alike, so a host gets the mean of the hosts with an edge to
+    it, however many others share them.  A host without such edges keeps its own rank.  What
+    ``rounds`` leave out is at most ``follow ** rounds``.
     """
-    degrees = edges.groupBy("source").agg(F.count("*").alias("out"))
-    weighted = staged(edges.join(degrees, "source").select("source", "target", (F.lit(follow) / F.col("out")).alias("share")),
+    degrees = edges.groupBy("target").agg(F.count("*").alias("n"))
+    weighted = staged(edges.join(degrees, "target").select("source", "target", (F.lit(follow) / F.col("n")).alias("share")),
                       "edges")
-    start = seeds.select("host", (F.col("rank") * (1 - follow)).alias("rank"))
+    start = staged(seeds.join(degrees, F.col("host") == F.col("target"), "left").select(
+        "host", (F.col("rank") * F.when(F.col("n").isNull(), 1.0).otherwise(1 - follow)).alias("rank")), "start")
     ranks = seeds
     for i in range(1, rounds + 1):
         passed = ranks.join(weighted, F.col("host") == F.col("source")).select(
@@ -81,8 +85,8 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
     """Add host, path, rule, verdict, trust and distrust to pages with columns url and html.
 
     A host starts with the shares of its pages that the rules allow and block, and both spread from
-    there.  A page without a rule is blocked where its host has more distrust than trust by over
-    ``threshold``.  Hosts that neither reached are allowed, like pages without a host.
+    there as shares from 0 to 1.  A page without a rule is blocked where its host has more distrust
+    than trust by over ``threshold``.  Hosts that neither reached are allowed, like pages without a host.
     """
     host, path = host_and_path(F.col("url"))
     judged = pages.withColumn("host", host).withColumn("path", path).withColumn(

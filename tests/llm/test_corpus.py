@@ -257,6 +257,19 @@ def test_url_rules_and_hosts(spark):
     assert got[9] == ("clean.io", "/p", None, "allow")
 
 
+@pytest.mark.parametrize("size", [5, 500])
+def test_link_farms_are_blocked_at_any_size(spark, size):
+    # Invented hosts; the rules block all of .net.
+    link = lambda *hosts: "".join(f"<a href='http://{h}/'>" for h in hosts)
+    bad = [f"bad{i}.net" for i in range(5)]
+    pages = [(h, None) for h in bad] + [(f"farm{i}.io", link(*bad)) for i in range(size)] \
+        + [(f"sub{i}.farm.io", link(*bad)) for i in range(size)] \
+        + [("clean.io", None), ("shop.clean.io", link("clean.io")), ("news.io", link(bad[0], "a.io", "b.io", "c.io", "d.io"))]
+    df = spark.createDataFrame([(f"http://{h}/", html) for h, html in pages], "url string, html string")
+    got = {r.host: r.verdict for r in url_filter.judge_pages(df).collect()}
+    assert {h for h, verdict in got.items() if verdict == "allow"} == {"clean.io", "shop.clean.io", "news.io"}
+
+
 def test_toxicity_tolerates_inserted_characters():
     # Invented texts; "grobnak" stands for an insult.
     texts = [_prose(i, 40) + (" grobnak " if i % 4 == 0 else " ") + _prose(i + 1000, 10) for i in range(240)]
