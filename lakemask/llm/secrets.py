@@ -19,12 +19,18 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from lakemask.llm import ledger
 from lakemask.llm.text import table
 
+# From the BEGIN line to the END line, past header lines such as "Proc-Type: 4,ENCRYPTED".  A key that is
+# cut off before its END line reaches to the first hyphen after its header lines.
+_KEY = r"[A-Z ]{0,32}PRIVATE KEY(?: BLOCK)?-----"
+PRIVATE_KEY = (rf"-----BEGIN {_KEY}(?:(?:[^-]|-(?!----(?:BEGIN|END) ))*+-----END {_KEY}"
+               r"|(?:\s*+[A-Za-z][A-Za-z0-9-]*+:[^\r\n]*+)*+[^-]*+)")
+
 # Kind, pattern, group whose length is tested, least length.  The first three are the base rules.
 RULES = (
     ("assign", r"(?ai:(password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", 2, 6),
     ("access", r"AKIA[A-Z0-9]+", 0, 20),
     ("hex", r"[0-9a-f]{24,}", 0, 24),
-    ("private_key", r"-----BEGIN [A-Z ]{0,32}PRIVATE KEY-----[^-]*(?:-----END [A-Z ]{0,32}PRIVATE KEY-----)?", 0, 0),
+    ("private_key", PRIVATE_KEY, 0, 0),
     ("web_token", r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", 0, 0),
     ("service_token", r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|AIza[A-Za-z0-9_-]{35})", 0, 0),
 )

@@ -107,6 +107,21 @@ def test_secret_spans(spark):
     assert [(r.text, r.n_chars) for r in redacted[:2]] == [("[secret]' x", 11), ("Token:abc", 9)] and redacted[6].text is None
 
 
+def test_no_part_of_a_private_key_survives(spark):
+    # Invented keys.
+    body = "\n".join(["MIIBkeyBody+/" * 4] * 3)
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B2C3D\n\n"
+    key = lambda kind, inner: f"-----BEGIN {kind}-----\n{inner}\n-----END {kind}-----"
+    keys = [key("RSA PRIVATE KEY", headers + body), key("PGP PRIVATE KEY BLOCK", f"Version: x-1\n\n{body}\n=aB1c"),
+            key("PRIVATE KEY", body)]
+    cut = f"-----BEGIN RSA PRIVATE KEY-----\n{headers}{body}\n"
+    public = key("CERTIFICATE", "abc")
+    texts = [f"before {k} after - all" for k in keys] + [cut + public, f"{keys[0]}\n{keys[1]}"]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    got = [r.text for r in secrets.redact(df).orderBy("id").collect()]
+    assert got == ["before [secret] after - all"] * 3 + ["[secret]" + public, "[secret]\n[secret]"]
+
+
 def test_word_encoding_matches_the_library(spark, docs):
     path = text.tokenizer_path("word_bpe_49k.json")
     library = text.library_tokenizer(path)
