@@ -3,7 +3,7 @@
 A public vocabulary was fitted to ordinary text, so it spells ordinary text in few, varied
 tokens.  Debris (symbol noise, shouted or garbled text, encodings gone wrong) needs more
 tokens per character, falls back to single bytes, or repeats a few tokens.  Each text is
-encoded once and judged by three measures against the band of its language, or of its
+encoded once and judged by four measures against the band of its language, or of its
 script where the language is unknown.
 """
 
@@ -26,20 +26,23 @@ BLOCK = 65_536
 
 
 class Band(NamedTuple):
-    """Accepted range of characters per token, largest byte share, smallest token entropy in bits."""
+    """Accepted range of characters per token, largest byte share, smallest token entropy in bits, largest collision share."""
 
     low: float
     high: float
     byte_share: float
     entropy: float
+    collision: float = 1.0
 
 
-# By language code, then by script.
+# By language code, then by script.  The least characters per token and the collision share of a language are
+# the outer 0.2 % quantiles of clean labelled texts.  The other bounds are wide: other prose has longer words and
+# more rare characters than those texts, and the entropy of short texts is low.
 BANDS = {
-    "en": Band(2.0, 12.0, 0.10, 3.0),
-    "de": Band(1.8, 12.0, 0.10, 3.0),
-    "fr": Band(1.8, 12.0, 0.10, 3.0),
-    "es": Band(1.8, 12.0, 0.10, 3.0),
+    "en": Band(2.01, 12.0, 0.10, 3.0, 0.0177),
+    "de": Band(2.16, 12.0, 0.10, 3.0, 0.0180),
+    "fr": Band(1.83, 12.0, 0.10, 3.0, 0.0188),
+    "es": Band(1.90, 12.0, 0.10, 3.0, 0.0209),
     "latin": Band(1.8, 12.0, 0.15, 3.0),
     "greek": Band(0.8, 12.0, 0.60, 3.0),
     "cyrillic": Band(0.8, 12.0, 0.60, 3.0),
@@ -54,7 +57,7 @@ SCRIPT_STARTS = ((0, "latin"), (0x370, "greek"), (0x400, "cyrillic"), (0x530, "o
 _STARTS = np.array([start for start, _ in SCRIPT_STARTS], np.uint32)
 
 COLUMNS = ("n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
-           "chars_per_token double, byte_share double, entropy double, script string, base_failed boolean, "
+           "chars_per_token double, byte_share double, entropy double, collision double, script string, base_failed boolean, "
            "kept boolean")
 
 
@@ -106,8 +109,12 @@ def _partial_tokens(path: str) -> np.ndarray:
     return partial
 
 
-def fertility(text: str, n_chars: int, vocabulary: str) -> tuple[float, float, float]:
-    """Characters per token, share of byte tokens, and entropy of the tokens in bits.
+def fertility(text: str, n_chars: int, vocabulary: str) -> tuple[float, float, float, float]:
+    """Characters per token, share of byte tokens, entropy of the tokens in bits, and collision share.
+
+    The collision share is the chance that two tokens of the text are equal.  It does not depend on
+    the length of the text, and grows when one token, such as the bar between menu items, is found
+    everywhere, even if all others are varied.
 
     Long texts are encoded in blocks, which bounds memory and moves a measure by at most
     one token per block.
@@ -121,7 +128,8 @@ def fertility(text: str, n_chars: int, vocabulary: str) -> tuple[float, float, f
     kinds, n = (np.flatnonzero(counts), counts[counts > 0]) if counts is not None else np.unique(ids, return_counts=True)
     total = int(n.sum())
     share = n / total
-    return n_chars / total, float(share[_partial_tokens(vocabulary)[kinds]].sum()), float(-(share * np.log2(share)).sum())
+    return (n_chars / total, float(share[_partial_tokens(vocabulary)[kinds]].sum()),
+            float(-(share * np.log2(share)).sum()), float((share * (n - 1)).sum()) / max(total - 1, 1))
 
 
 def judge(text: str | None, lang: str | None, vocabulary: str, min_words: int, max_repeat_percent: float,
@@ -139,9 +147,9 @@ def judge(text: str | None, lang: str | None, vocabulary: str, min_words: int, m
         measures = fertility(text, n_chars, vocabulary)
         band = bands.get(lang) or bands.get(script) or bands["other"]
         good = (band.low <= measures[0] <= band.high and measures[1] <= band.byte_share
-                and measures[2] >= band.entropy)
+                and measures[2] >= band.entropy and measures[3] <= band.collision)
     else:
-        measures, good = (None, None, None), False
+        measures, good = (None, None, None, None), False
     return (n_words, n_chars, sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines)), repeats, *measures,
             script, failed, good and not failed)
 
@@ -171,7 +179,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
     q = measure(docs).select("doc_id", "quality.*")
     return q.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-                    "kept", "chars_per_token", "byte_share", "entropy", "script")
+                    "kept", "chars_per_token", "byte_share", "entropy", "script", "collision")
 
 
 def keep_good(docs: DataFrame) -> DataFrame:

@@ -85,6 +85,21 @@ def test_fertility_tells_noise_from_prose():
     assert [fertility.judge(t, "en", vocabulary, 50, 50, fertility.BANDS)[-1] for t in (good, noise)] == [True, False]
 
 
+def test_fertility_rejects_menu_items_between_bars():
+    vocabulary = text.tokenizer_path("byte_bpe_multi_50k.tiktoken")
+    # Invented menus: varied words, but a bar after every one or two of them.
+    prose = {
+        "fr": "accueil produits services contact panier livraison retours paiement boutique magasins nouvelles promotions "
+              "cuisine jardin maison enfants sport voyage musique livres films jeux photo informatique bureau mode beauté "
+              "santé animaux bricolage voiture moto assurance banque emploi formation presse partenaires aide plan",
+        "es": "inicio productos servicios contacto carrito envíos devoluciones pagos tienda locales noticias ofertas cocina "
+              "jardín hogar niños deporte viajes música libros películas juegos fotografía informática oficina moda belleza "
+              "salud mascotas bricolaje coches motos seguros bancos empleo formación prensa socios ayuda mapa"}
+    for lang, items in prose.items():
+        menu = " | ".join(items.split())
+        assert not fertility.judge(menu, lang, vocabulary, 50, 50, fertility.BANDS)[-1]
+
+
 def test_token_counts_and_cache(spark, docs, tmp_path):
     library = text.library_tokenizer(text.tokenizer_path("byte_bpe_50k.json"))
     want = Counter((r.doc_id, len((r.text or "").encode()), n := len(library.encode(r.text or "", add_special_tokens=False).ids), n > 1024)
