@@ -11,6 +11,7 @@ because it still holds the raw document.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from lakemask.functions import envelope
 from lakemask.functions.documents import event_time
 from lakemask.operators import transports as tr
 from lakemask.operators.enrich import Backoff, enrich
-from lakemask.plans import enrichment
+from lakemask.plans import enrichment, letters
 from lakemask.plans.envelopes import replace_document
 from lakemask.session import remove_own, shared_dir, use_utc
 from lakemask.sinks import lake
@@ -66,16 +67,17 @@ def lake_ready(enriched: DataFrame, clock=None) -> DataFrame:
 
 def run_backfill(spark: SparkSession, source_root: str, out: Outputs, transport: tr.Transport, url,
                  *, on_error: str = "fail", event_filter=None, overwrite_buckets: bool = False,
-                 max_records_per_file: int | None = None, **enrich_kw) -> None:
+                 max_records_per_file: int | None = None, name: str | None = None, **enrich_kw) -> None:
     """Mask every visible landing file into the lake at ``out.lake``.
 
     ``event_filter`` (a column over the bound envelope) restricts the run, for example
     to a range of event hours; with ``overwrite_buckets`` exactly the hour buckets the
     run writes are replaced and all others keep their files.  By default the first invalid line or
     failed call stops the run before anything is written; ``on_error="quarantine"`` keeps such rows
-    in side tables.
+    in side tables.  ``name`` tells the dead letters of this run from those of others.
     """
     use_utc(spark)
+    name = name or f"backfill-{uuid.uuid4().hex}"
     rows = envelope.bind(validated(read_lines(spark, source_root)))
     ok_line = F.col("reason").isNull()
     if event_filter is not None:
@@ -94,26 +96,18 @@ def run_backfill(spark: SparkSession, source_root: str, out: Outputs, transport:
         elif event_filter is None:
             lake.write_table(rejects, out.rejects)
         acc = staged.filter(ok_line).drop("reason")
-        if on_error == "quarantine":
-            lake.write_table(enrichment.dead_letters(acc).withColumn("stage", F.lit("enrich")), out.dead_letters)
         if out.audit:
-            from lakemask.streaming.jobs import connector_counts
-            lake.write_table(connector_counts(acc), out.audit)
+            lake.write_table(enrichment.connector_counts(acc), out.audit)
         lake.write_lake(lake_ready(acc), out.lake, max_records_per_file=max_records_per_file,
                         overwrite_buckets=overwrite_buckets)
+        if on_error == "quarantine":
+            letters.write(letters.of(acc), out.dead_letters, name)
     finally:  # staged rows hold documents that are not masked
         remove_own(spark, stage_dir)
 
 
 REJECT_SCHEMA = "path STRING, line_no BIGINT, stage STRING, reason STRING, line STRING"
-DEAD_LETTER_SCHEMA = ("path STRING, line_no BIGINT, outcome STRING, status INT, attempts INT, "
-                      "document STRING, error STRING, line STRING, stage STRING, row_no BIGINT, batch STRING")
 
 
 def read_rejects(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(REJECT_SCHEMA).json(root)
-
-
-def read_dead_letters(spark: SparkSession, root: str) -> DataFrame:
-    """Dead letters of a backfill or a stream; those of a stream have a batch and a row number in it."""
-    return spark.read.schema(DEAD_LETTER_SCHEMA).json(root)

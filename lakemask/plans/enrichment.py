@@ -33,6 +33,14 @@ def dead_letters(enriched: DataFrame, keys=("path", "line_no")) -> DataFrame:
         F.col("call.error").alias("error"), *extra)
 
 
+def connector_counts(enriched: DataFrame) -> DataFrame:
+    """Rows in and out of the call stage per connector and server name."""
+    return enriched.groupBy(F.col("payload.source.connector").alias("connector"),
+                            F.col("payload.source.name").alias("name")).agg(
+        F.count("*").alias("rows_in"), F.count("payload.after").alias("sent"),
+        F.count_if(is_failed()).alias("failed"), F.count_if(~is_failed()).alias("rows_out"))
+
+
 def call_metrics(enriched: DataFrame, endpoint: str, method: str) -> DataFrame:
     """Rows, attempts, retries, scheduled backoff and attempt latency per endpoint, method and outcome."""
     c = F.col("call")

@@ -6,109 +6,61 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemask.functions.documents import bucket_of_parts, bucket_path, event_time, is_masked
 from lakemask.operators import transports as tr
-from lakemask.operators.enrich import enrich
 from lakemask.operators.sequence import number_within_groups
-from lakemask.plans import backfill, enrichment
-from lakemask.session import remove_own, shared_dir, use_utc
+from lakemask.plans import backfill, letters
+from lakemask.session import use_utc
 from lakemask.sinks import lake
 from lakemask.sources.landing import read_lines
 
-RESOLVED = "_resolved"
-LETTER_KEY = ("path", "line_no", "batch", "row_no")
-
 
 def quarantined(spark: SparkSession, out: backfill.Outputs) -> DataFrame:
     """Every line kept out of the lake, with the stage and reason that kept it out."""
     rejects = backfill.read_rejects(spark, out.rejects)
-    dead = current_dead_letters(spark, out).select(
+    dead = letters.read(spark, out.dead_letters).select(
         "path", "line_no", F.lit("enrich").alias("stage"), F.col("outcome").alias("reason"), "line")
     return rejects.unionByName(dead)
 
 
-def current_dead_letters(spark: SparkSession, out: backfill.Outputs) -> DataFrame:
-    """Dead letters not yet replayed.
-
-    The dead-letter table is append-only: a replay records the keys it resolved in a
-    ``_resolved`` table beside it, and readers subtract them, so removing a replayed row
-    never deletes a file.
-    """
-    from pyspark.errors import AnalysisException
-
-    dead = backfill.read_dead_letters(spark, out.dead_letters)
-    try:
-        resolved = spark.read.schema("path STRING, line_no BIGINT, batch STRING, row_no BIGINT") \
-            .json(os.path.join(out.dead_letters, RESOLVED))
-        resolved.limit(1).collect()
-    except AnalysisException:
-        return dead
-    # Letters of a backfill have no batch, those of a stream no line number: nulls are equal here.
-    done = resolved.select(*[F.col(c).alias(f"_{c}") for c in LETTER_KEY])
-    same = F.col("path") == F.col("_path")
-    for c in LETTER_KEY[1:]:
-        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
-    return dead.join(done, same, "left_anti")
-
-
-def _streamed(spark: SparkSession, root: str) -> bool:
-    """Whether ``root`` holds the lake of a stream; a lake that does not exist yet does not."""
-    from pyspark.errors import AnalysisException
-
-    try:
-        return lake.is_streamed(lake.read_lake(spark, root))
-    except AnalysisException:
-        return False
-
-
-def replay_dead_letters(spark: SparkSession, out: backfill.Outputs, transport: tr.Transport, url,
-                        **enrich_kw) -> int:
-    """Resend the unreplayed dead letters; append successes to their event-hour buckets.
-
-    Re-parses each dead letter's original line, calls the service again, writes the
-    rows that now succeed into the lake and records them as resolved.  Rows that fail
-    again stay dead letters.  Running it again finds nothing left to do.  In the lake of a stream
-    the rows of a replay are a batch of their own.
-    """
-    use_utc(spark)
-    dead = current_dead_letters(spark, out).select(*LETTER_KEY, "line")
-    acc = backfill.accepted_of(backfill.validated(dead))
-    enriched = enrich(acc, F.col("payload.after"), url, transport, context=("path", "line_no"),
-                      **({"on_error": "quarantine"} | enrich_kw))
-    stage_dir = shared_dir(spark, "replay-stage")
-    try:
-        staged = enrichment.stage(enriched, stage_dir)
-        ok = staged.filter(~enrichment.is_failed())
-        n = ok.count()
-        if n:
-            streamed = _streamed(spark, out.lake)
-            # Streams file by processing time, backfills by event time.
-            rows = backfill.lake_ready(ok, clock=F.current_timestamp() if streamed else None)
-            lake.write_lake(rows, out.lake, batch=f"replay-{uuid.uuid4().hex}" if streamed else None)
-            ok.select(*LETTER_KEY).write.mode("append").json(os.path.join(out.dead_letters, RESOLVED))
-    finally:
-        remove_own(spark, stage_dir)
-    return n
-
-
 def rerun_hours(spark: SparkSession, source_root: str, out: backfill.Outputs, transport: tr.Transport, url,
                 start: str, end: str, **kw) -> None:
-    """Re-run the backfill for event times in ``[start, end)``, replacing only those hour buckets.
+    """Re-run the backfill for the hours of event time that begin in ``[start, end)``, replacing only their buckets.
 
+    Afterwards the buckets of the range hold the rows of this run and nothing else, and so do the dead
+    letters of its events.  A rerun that was stopped has to be run again before letters are replayed.
     The lake of a stream is filed by processing time, so no range of its hours holds a range of
     event times; such a lake is refused before anything is read or written.
     """
-    if _streamed(spark, out.lake):
+    use_utc(spark)
+    if lake.holds_stream(spark, out.lake):
         raise ValueError(f"{out.lake} is filed by processing time; rerun hours of a backfill's lake only")
-    ts = event_time(F.col("payload.source.ts_ms"))
-    in_range = (ts >= F.lit(start).cast("timestamp")) & (ts < F.lit(end).cast("timestamp"))
+    letters.finish(spark, out.lake, out.dead_letters)  # its rows would come on top of those of this run
+
+    def in_range(hour: Column) -> Column:
+        return (hour >= F.date_trunc("hour", F.lit(start).cast("timestamp"))) & (hour < F.lit(end).cast("timestamp"))
+
+    def files() -> set[str]:
+        return set(lake.read_lake(spark, out.lake).inputFiles())
+
+    before = files() if lake.exists(spark, out.lake) else set()
+    name = f"rerun-{uuid.uuid4().hex}"
     kw.setdefault("on_error", "quarantine")  # rows that fail again are dead letters like any other
     rerun = backfill.Outputs(out.lake, out.rejects, out.dead_letters)
-    backfill.run_backfill(spark, source_root, rerun, transport, url, event_filter=in_range,
-                          overwrite_buckets=True, **kw)
+    backfill.run_backfill(
+        spark, source_root, rerun, transport, url, overwrite_buckets=True, name=name,
+        event_filter=in_range(F.date_trunc("hour", event_time(F.col("payload.source.ts_ms")))), **kw)
+    # Spark replaced the buckets that got rows.  Where old files are left, there were none.
+    buckets = {tuple(level.split("=")[1] for level in f.split("/")[-5:-1]) for f in before & files()} if before else set()
+    if buckets:
+        nothing = lake.read_lake(spark, out.lake).select("schema", "payload").limit(0)
+        stale = spark.createDataFrame(sorted(buckets), lake.BUCKETS).where(in_range(lake.bucket_hour()))
+        for bucket in stale.select(bucket_of_parts()).collect():
+            lake.replace_folder(nothing, os.path.join(out.lake, bucket[0]))
+    letters.retire(spark, out.dead_letters, in_range, but=name)
 
 
 def reconcile(spark: SparkSession, source_root: str, lake_root: str) -> DataFrame:
@@ -158,9 +110,7 @@ def compact(spark: SparkSession, root: str, new_root: str, cutoff: str, records_
     """
     use_utc(spark)
     df = lake.read_lake(spark, root)
-    hour_start = F.to_timestamp(F.concat_ws(" ", F.concat_ws("-", "year", "month", "day"),
-                                            F.concat(F.col("hour"), F.lit(":00:00"))))
-    closed = df.filter(hour_start + F.expr("INTERVAL 1 HOUR") <= F.lit(cutoff).cast("timestamp"))
+    closed = df.filter(lake.bucket_hour() + F.expr("INTERVAL 1 HOUR") <= F.lit(cutoff).cast("timestamp"))
     keyed = closed.withColumn("_bucket", bucket_of_parts()).withColumn("_key", F.monotonically_increasing_id())
     numbered = number_within_groups(keyed, "_bucket", ["_key"], out="_seq")
     chunked = numbered.withColumn("_chunk", F.floor((F.col("_seq") - 1) / records_per_file))

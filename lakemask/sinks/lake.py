@@ -9,6 +9,9 @@ time for backfills and checks.
 
 from __future__ import annotations
 
+import os
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +39,11 @@ def with_buckets(df: DataFrame, clock: Column) -> DataFrame:
     return df.select("*", *bucket_parts(clock))
 
 
+def bucket_hour() -> Column:
+    """The time at which the hour of a record's bucket begins."""
+    return F.to_timestamp(F.concat_ws(" ", F.concat_ws("-", "year", "month", "day"), F.concat("hour", F.lit(":00:00"))))
+
+
 def lake_records(df: DataFrame) -> DataFrame:
     """The envelope columns a lake record holds, plus its bucket columns."""
     return df.select("schema", "payload", *BUCKETS)
@@ -46,6 +54,64 @@ def is_streamed(lake: DataFrame) -> bool:
     return BATCH in lake.columns
 
 
+def holds_stream(spark: SparkSession, root: str) -> bool:
+    """Whether ``root`` holds the lake of a stream; a lake that does not exist yet does not."""
+    try:
+        return is_streamed(read_lake(spark, root))
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
+def _files(spark: SparkSession, *parts: str):
+    """A path and the file system that holds it."""
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(os.path.join(*parts))
+    return path, path.getFileSystem(context._jsc.hadoopConfiguration())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    found, files = _files(spark, path)
+    return files.exists(found)
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to ``folder`` was finished."""
+    return exists(spark, os.path.join(folder, "_SUCCESS"))
+
+
+def finished_batches(spark: SparkSession, checkpoint: str) -> int:
+    """The last micro-batch that a stream has finished, by its checkpoint folder; -1 before the first."""
+    folder, files = _files(spark, checkpoint, "commits")
+    names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+    return max([int(name) for name in names if name.isdigit()], default=-1)
+
+
+def replace_folder(df: DataFrame, folder: str, max_records_per_file: int = 0) -> None:
+    """Write ``folder`` anew, also where ``df`` is empty."""
+    df.write.mode("overwrite").options(**JSON_OPTIONS).option("maxRecordsPerFile", max_records_per_file).json(folder)
+
+
+def publish(spark: SparkSession, folder: str, root: str) -> None:
+    """Move the data files below ``folder`` to the same places below ``root``, on the same file system.
+
+    A call that was cut short can be repeated: it moves the files that are left.
+    """
+    source, files = _files(spark, folder)
+    base = files.makeQualified(source).toUri()
+    found, waiting = files.listFiles(source, True), []
+    while found.hasNext():
+        waiting.append(found.next().getPath())
+    for path in waiting:
+        if path.getName().startswith("_"):
+            continue
+        target, _ = _files(spark, root, base.relativize(path.toUri()).getPath())
+        files.mkdirs(target.getParent())
+        if not files.rename(path, target):
+            raise OSError(f"cannot move {path} to {target}")
+
+
 def write_lake(df: DataFrame, root: str, mode: str = "append", max_records_per_file: int | None = None,
                overwrite_buckets: bool = False, rebalance: bool = True, batch: str | None = None) -> None:
     """Write envelopes (with bucket columns) as gzip JSON lines partitioned by hour.

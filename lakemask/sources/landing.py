@@ -9,6 +9,8 @@ file; marks elsewhere are part of the line.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,7 +34,6 @@ def _relative(spark: SparkSession, file_path: Column, root: str) -> Column:
 
 
 def _quote(s: str) -> str:
-    import re
     return re.sub(r"([\\.^$|?*+()\[\]{}])", r"\\\1", s)
 
 
@@ -71,6 +72,13 @@ def _number_runs(batches):
             names=["path", "_block", "_local", "line"])
 
 
+def _least_split(spark: SparkSession) -> int:
+    """Files of at most this many bytes are never cut into splits."""
+    sizes = [spark.conf.get(f"spark.sql.files.{name}") for name in ("openCostInBytes", "maxPartitionBytes")]
+    numbers = [re.fullmatch(r"(\d+)b?", size.strip().lower()) for size in sizes]
+    return min(int(n[1]) for n in numbers) if all(numbers) else 0
+
+
 def read_lines(spark: SparkSession, root: str, line_numbers: bool = True) -> DataFrame:
     """``path`` (relative to ``root``), ``line_no`` (1-based, optional) and ``line`` of visible files.
 
@@ -79,7 +87,8 @@ def read_lines(spark: SparkSession, root: str, line_numbers: bool = True) -> Dat
     (file, split) run by a vectorized pass over the path and split columns.  Where files
     were cut into several splits, the line counts of earlier splits are added from a small
     table with one row per later split.  It is written first, so that the planner knows its
-    true size; files are scanned once more for it.
+    true size.  For it, files are scanned once more, but only those that Spark may cut: not
+    compressed, and larger than the least size of a split.
     """
     if line_numbers and spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
         # Both scans must cut files alike, also when executors come or go between them.
@@ -93,7 +102,10 @@ def read_lines(spark: SparkSession, root: str, line_numbers: bool = True) -> Dat
         return df.select("path", "line")
     ship_package(spark)
     local = df.mapInArrow(_number_runs, "path string, _block bigint, _local bigint, line string")
-    splits = df.groupBy("path", "_block").agg(F.count("*").alias("_n"))
+    name, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
+    cut = raw.filter((size > _least_split(spark)) & ~name.endswith(".gz") & ~name.endswith(".deflate"))
+    splits = cut.groupBy(_relative(spark, name, root).alias("path"), F.col("_metadata.file_block_start").alias("_block")) \
+        .agg(F.count("*").alias("_n"))
     w = Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     later = splits.withColumn("_offset", F.sum("_n").over(w)).filter(F.col("_block") > 0).drop("_n")
     folder = shared_dir(spark, "line-offsets")

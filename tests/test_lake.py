@@ -9,15 +9,15 @@ import glob
 import gzip
 import json
 import os
+import shutil
 import tempfile
 import zlib
 
 import pytest
 
-
 from lakemask.config import JobConfig
 from lakemask.operators import transports as tr
-from lakemask.plans import backfill, lakes
+from lakemask.plans import backfill, lakes, letters
 from lakemask.sinks import lake
 from lakemask.sources.landing import read_lines
 from lakemask.streaming import jobs
@@ -252,10 +252,10 @@ def test_replayed_batch_leaves_each_row_in_one_place(spark):
         jobs.mask_stream(spark, cfg, tr.FunctionTransport(call=refuse), on_batch_written=crash, **kw).awaitTermination()
     jobs.mask_stream(spark, cfg, tr.LocalTokenizer(), **kw).awaitTermination()
     in_lake = lake.lake_rows(lake.read_lake(spark, cfg.output_dir)).where("after is not null").count()
-    dead = spark.read.json(os.path.join(work, "dead")).count()
+    dead = letters.read(spark, os.path.join(work, "dead")).count()
     with_document = sum(1 for ls in visible(build(tempfile.mkdtemp(prefix="run-copy-"))).values() for line in ls
                         if brute.reason(line) is None and json.loads(brute.clean(line))["payload"]["after"] is not None)
-    assert (in_lake, dead) == (0, with_document)
+    assert (in_lake, dead) == (with_document, 0)
 
 
 def with_documents(files) -> int:
@@ -277,14 +277,14 @@ def test_dead_letters_of_a_stream_are_replayed_once(spark):
     jobs.mask_stream(spark, cfg, tr.FunctionTransport(call=refuse), rejects_dir=out.rejects,
                      dead_letter_dir=out.dead_letters, audit_dir=out.audit, max_files_per_trigger=2,
                      on_error="quarantine", trigger={"availableNow": True}).awaitTermination()
-    assert lakes.current_dead_letters(spark, out).count() == with_documents(files)
+    assert letters.read(spark, out.dead_letters).count() == with_documents(files)
     # The repeated line of one file is two dead letters, and both come back.
-    assert lakes.replay_dead_letters(spark, out, tr.LocalTokenizer(), cfg.service_url) == with_documents(files)
-    assert lakes.replay_dead_letters(spark, out, tr.LocalTokenizer(), cfg.service_url) == 0
+    assert letters.replay(spark, out.lake, out.dead_letters, tr.LocalTokenizer(), cfg.service_url) == with_documents(files)
+    assert letters.replay(spark, out.lake, out.dead_letters, tr.LocalTokenizer(), cfg.service_url) == 0
     rows = lake.read_lake(spark, out.lake)
     assert rows.count() == sum(1 for ls in visible(files).values() for line in ls if brute.reason(line) is None)
     assert lakes.unmasked_check(rows).where("unmasked > 0").isEmpty()
-    assert lakes.current_dead_letters(spark, out).isEmpty()
+    assert letters.read(spark, out.dead_letters).isEmpty()
     with pytest.raises(ValueError, match="processing time"):
         lakes.rerun_hours(spark, root, out, tr.LocalTokenizer(), cfg.service_url, "2026-03-01T00:00:00Z",
                           "2026-03-02T00:00:00Z")
@@ -305,3 +305,92 @@ def test_configuration_without_checkpoint_is_a_backfill(spark):
     assert lake.read_lake(spark, cfg.output_dir).count() == sum(
         1 for ls in visible(files).values() for line in ls if brute.reason(line) is None)
     assert not lake.is_streamed(lake.read_lake(spark, cfg.output_dir))
+
+
+@pytest.fixture
+def two_lines(tmp_path):
+    """A landing folder with two envelopes of one hour, and outputs for it."""
+    root = str(tmp_path / "in")
+    os.makedirs(root)
+    with open(os.path.join(root, "a.json"), "w") as fh:
+        fh.write("".join(envelope(i, T0 + i) + "\n" for i in (1, 2)))
+    return root, backfill.Outputs(*(str(tmp_path / n) for n in ("lake", "rejects", "dead", "audit")))
+
+
+URL = "http://svc.invalid/"
+FIRST_HOUR = ("2026-03-01T00:00:00Z", "2026-03-01T01:00:00Z")
+
+
+def _refuse_second(resource, request, timeout):
+    return tr.Response(400, "refused") if request.context["line_no"] == 2 else tr.tokenize_text(request.body)
+
+
+REFUSE_SECOND = tr.FunctionTransport(call=_refuse_second)
+
+
+def _counts(spark, out) -> tuple[int, int]:
+    return lake.read_lake(spark, out.lake).count(), letters.read(spark, out.dead_letters).count()
+
+
+def test_a_good_rerun_takes_over_the_dead_letters_of_its_hours(spark, two_lines):
+    root, out = two_lines
+    backfill.run_backfill(spark, root, out, REFUSE_SECOND, URL, on_error="quarantine")
+    assert _counts(spark, out) == (1, 1)
+    lakes.rerun_hours(spark, root, out, tr.LocalTokenizer(), URL, *FIRST_HOUR)
+    assert _counts(spark, out) == (2, 0)
+    assert letters.replay(spark, out.lake, out.dead_letters, tr.LocalTokenizer(), URL) == 0
+    assert _counts(spark, out) == (2, 0)
+
+
+def test_a_failing_rerun_after_a_replay_keeps_the_row_as_a_dead_letter(spark, two_lines):
+    root, out = two_lines
+    backfill.run_backfill(spark, root, out, REFUSE_SECOND, URL, on_error="quarantine")
+    assert letters.replay(spark, out.lake, out.dead_letters, tr.LocalTokenizer(), URL) == 1
+    assert _counts(spark, out) == (2, 0)
+    lakes.rerun_hours(spark, root, out, REFUSE_SECOND, URL, *FIRST_HOUR)
+    assert _counts(spark, out) == (1, 1)
+    assert letters.replay(spark, out.lake, out.dead_letters, tr.LocalTokenizer(), URL) == 1
+    assert _counts(spark, out) == (2, 0)
+
+
+def test_a_killed_replay_doubles_and_loses_nothing(spark, two_lines, monkeypatch):
+    root, out = two_lines
+    refuse = tr.FunctionTransport(call=lambda resource, request, timeout: tr.Response(400, "refused"))
+    backfill.run_backfill(spark, root, out, refuse, URL, on_error="quarantine")
+    assert letters.read(spark, out.dead_letters).count() == 2
+
+    def kill(*args):
+        raise RuntimeError("killed")
+
+    args = (spark, out.lake, out.dead_letters, REFUSE_SECOND, URL)
+    with pytest.raises(RuntimeError, match="killed"):
+        letters.replay(*args, on_written=kill)
+    assert _counts(spark, out) == (1, 2)  # the record is there, its letter not yet gone
+    with monkeypatch.context() as at_the_end:
+        at_the_end.setattr(letters, "_keep", kill)
+        with pytest.raises(RuntimeError, match="killed"):
+            letters.replay(*args)
+    letters.replay(*args)
+    assert _counts(spark, out) == (1, 1)
+    with monkeypatch.context() as before_moving:
+        before_moving.setattr(lake, "publish", kill)
+        with pytest.raises(RuntimeError, match="killed"):
+            letters.replay(*args[:3], tr.LocalTokenizer(), URL)
+    # A rerun of the hour first completes what the replay left.
+    lakes.rerun_hours(spark, root, out, tr.LocalTokenizer(), URL, *FIRST_HOUR)
+    assert _counts(spark, out) == (2, 0)
+    files = glob.glob(os.path.join(out.dead_letters, "**", "*"), recursive=True)
+    assert not any("$oid" in gzip.open(f, "rt").read() for f in files if f.endswith(".gz"))
+
+
+def test_a_rerun_leaves_no_stray_files_in_hours_without_input(spark, two_lines):
+    root, out = two_lines
+    backfill.run_backfill(spark, root, out, tr.LocalTokenizer(), URL, on_error="quarantine")
+    stray = os.path.join(out.lake, "year=2026/month=02/day=27/hour=05/part-stray.json.gz")
+    outside = os.path.join(out.lake, "year=2026/month=02/day=26/hour=05/part-outside.json.gz")
+    for copy in (stray, outside):
+        os.makedirs(os.path.dirname(copy))
+        shutil.copy(glob.glob(os.path.join(out.lake, "year=*/month=*/day=*/hour=*/part-0*.json.gz"))[0], copy)
+    lakes.rerun_hours(spark, root, out, tr.LocalTokenizer(), URL, "2026-02-27T00:00:00Z", FIRST_HOUR[1])
+    assert not os.path.exists(stray) and os.path.exists(outside)
+    assert _counts(spark, out)[0] > 2  # those of the bucket outside the range are still there
