@@ -45,6 +45,12 @@ _LONG_MIN, _LONG_MAX = -(2**63), 2**63 - 1
 _NUM = "decimal(38,6)"
 
 VARIANT_COL = "_envelope"
+# The same line with the numbers of text fields in quotes, where a variant would change their text
+# (fractions, exponents, very long integers, minus zero); null for nearly all lines.
+EXACT_COL = "_exact"
+_KEY = r'("(?:' + "|".join(dict.fromkeys(PAYLOAD_TEXT_FIELDS + SOURCE_TEXT_FIELDS)) + r')"\s*:\s*)'
+_CHANGED_NUMBER = _KEY + r"(?:-0\s*[,}]|-?\d{19}|-?\d+[.eE])"
+_NUMBER = _KEY + r"(-?\d[\d.eE+-]*)"
 
 
 def _vget(v: Column, path: str, typ: str) -> Column:
@@ -165,7 +171,8 @@ def validate(df: DataFrame, line_col: str = "line") -> DataFrame:
     # a plain projection would inline the parse into every reference to the variant
     # (dozens per line).  Each line is parsed once and each key list built once.
     v = F.col(VARIANT_COL)
-    parsed = df.select("*", F.explode(F.array(F.try_parse_json(cleaned))).alias(VARIANT_COL))
+    exact = F.when(cleaned.rlike(_CHANGED_NUMBER), F.try_parse_json(F.regexp_replace(cleaned, _NUMBER, '$1"$2"')))
+    parsed = df.select("*", F.inline(F.array(F.struct(F.try_parse_json(cleaned).alias(VARIANT_COL), exact.alias(EXACT_COL)))))
     keyed = parsed.select("*", F.inline(F.array(F.struct(
         _keys(v, "$").alias(_TOP_KEYS), _keys(v, "$.payload").alias(_PAYLOAD_KEYS),
         _keys(v, "$.payload.source").alias(_SOURCE_KEYS)))))
@@ -174,7 +181,7 @@ def validate(df: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def _text(v: Column, path: str) -> Column:
-    return _vget(v, path, "string")
+    return F.coalesce(_vget(F.col(EXACT_COL), path, "string"), _vget(v, path, "string"))
 
 
 def _json_or_null(v: Column, path: str) -> Column:
@@ -256,7 +263,7 @@ def bind(df: DataFrame) -> DataFrame:
     v = F.col(VARIANT_COL)
     return (df.withColumn("schema", _variant_or_null(v, "$.schema"))
               .withColumn("payload", payload_struct(v))
-              .drop(VARIANT_COL))
+              .drop(VARIANT_COL, EXACT_COL))
 
 
 PARSED_COLUMNS = (
