@@ -117,10 +117,10 @@ def _retryable_status(status: int | None) -> bool:
 def _call_row(s: _Settings, client: tr.Client, req: tr.Request, admitted_at: float,
               in_flight: int) -> dict:
     clock = VirtualClock() if s.virtual_clock else RealClock()
-    tr._set_call_context(clock, req.context)
     queue_ms = int(max(0.0, time.monotonic() * 1000.0 - admitted_at))
     start = clock.now()
     deadline = start + s.deadline_s * 1000.0
+    tr._set_call_context(clock, req.context, deadline)
     attempts, backoff, latencies = 0, 0, []
     status, error, text, outcome = None, None, None, None
     while True:

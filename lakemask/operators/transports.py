@@ -64,9 +64,15 @@ def current_context() -> dict:
     return getattr(_local, "context", {})
 
 
-def _set_call_context(clock, context: dict) -> None:
+def current_deadline() -> float | None:
+    """When the current row's time is over, on its clock; None outside a call."""
+    return getattr(_local, "deadline", None)
+
+
+def _set_call_context(clock, context: dict, deadline: float | None = None) -> None:
     _local.clock = clock
     _local.context = context
+    _local.deadline = deadline
 
 
 def tokenize_text(text: str) -> str:
@@ -76,14 +82,16 @@ def tokenize_text(text: str) -> str:
 class _HttpClient(Client):
     def __init__(self, spec: "HttpTransport"):
         import requests
-        from requests.adapters import HTTPAdapter
+
+        from lakemask.operators.deadlines import DeadlineAdapter, Deadlines
 
         self.spec = spec
+        self.deadlines = Deadlines()
         self.session = requests.Session()
         # Looking up proxies and .netrc in the environment on every request costs more
         # than the rest of the client; it is opt-in.
         self.session.trust_env = spec.trust_env
-        adapter = spec.adapter_factory() if spec.adapter_factory else HTTPAdapter(
+        adapter = spec.adapter_factory() if spec.adapter_factory else DeadlineAdapter(
             pool_connections=1, pool_maxsize=max(1, spec.pool_size), pool_block=True, max_retries=0)
         self.session.mount("http://", adapter)
         self.session.mount("https://", adapter)
@@ -99,13 +107,33 @@ class _HttpClient(Client):
                 headers["Content-Encoding"] = "gzip"
             if self.spec.content_type:
                 headers["Content-Type"] = self.spec.content_type
-        # A redirect is an answer like any other: following it would send the document elsewhere.
-        resp = self.session.request(method, request.url, data=data, headers=headers,
-                                    timeout=(timeout, timeout), allow_redirects=False)
-        return Response(resp.status_code, resp.content.decode("utf-8", errors="replace"))
+        clock, deadline = current_clock(), current_deadline()
+        left = timeout if deadline is None else (deadline - clock.now()) / 1000.0
+        with self.deadlines.until(left):
+            # A redirect is an answer like any other: following it would send the document elsewhere.
+            resp = self.session.request(method, request.url, data=data, headers=headers, timeout=(timeout, timeout),
+                                        allow_redirects=False, stream=True)
+            with resp:
+                return Response(resp.status_code, self._content(resp).decode("utf-8", errors="replace"))
+
+    @staticmethod
+    def _content(resp) -> bytes:
+        """The whole answer, read as it comes in; an error once the row's time is over."""
+        if resp.raw is None:  # an adapter may bring the content along
+            return resp.content
+        resp.raw.decode_content = True
+        clock, deadline, pieces = current_clock(), current_deadline(), []
+        while piece := resp.raw.read1():
+            pieces.append(piece)
+            if deadline is not None and clock.now() >= deadline:
+                raise TimeoutError("deadline exceeded within an answer")
+        if getattr(resp.raw, "length_remaining", None):
+            raise ConnectionError("the answer ended early")
+        return b"".join(pieces)
 
     def close(self) -> None:
         self.session.close()
+        self.deadlines.close()
 
 
 @dataclass(frozen=True)

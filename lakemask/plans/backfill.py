@@ -34,6 +34,7 @@ class Outputs:
     rejects: str
     dead_letters: str
     audit: str | None = None
+    calls: str | None = None  # how the call of each row went
 
 
 def validated(lines: DataFrame) -> DataFrame:
@@ -98,6 +99,9 @@ def run_backfill(spark: SparkSession, source_root: str, out: Outputs, transport:
         acc = staged.filter(ok_line).drop("reason")
         if out.audit:
             lake.write_table(enrichment.connector_counts(acc), out.audit)
+        if out.calls:
+            elapsed = (F.col("call.latency_ms") + F.col("call.backoff_ms")).alias("elapsed_ms")
+            lake.write_table(acc.select("path", "line_no", "call.outcome", "call.attempts", elapsed), out.calls)
         lake.write_lake(lake_ready(acc), out.lake, max_records_per_file=max_records_per_file,
                         overwrite_buckets=overwrite_buckets)
         if on_error == "quarantine":
@@ -111,3 +115,8 @@ REJECT_SCHEMA = "path STRING, line_no BIGINT, stage STRING, reason STRING, line
 
 def read_rejects(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(REJECT_SCHEMA).json(root)
+
+
+def read_calls(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome, attempts and time in its slot of every accepted line."""
+    return spark.read.schema("path STRING, line_no BIGINT, outcome STRING, attempts INT, elapsed_ms BIGINT").json(root)

@@ -1,6 +1,6 @@
 """The enrichment operator: order, capacity, retries, deadline, set-up and tear-down.
 
-Every service here is an in-process fake defined in this file; none opens a socket.
+Every service here is an in-process fake defined in this file; none opens a port.
 """
 
 from __future__ import annotations
@@ -8,6 +8,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import os
+import socket
 import tempfile
 import threading
 import time
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from requests.adapters import BaseAdapter
 
 from lakemask.operators import transports as tr
-from lakemask.operators.enrich import Backoff, enrich
+from lakemask.operators.enrich import Backoff, _call_row, _Settings, enrich
 
 
 def tok(s: str) -> str:
@@ -286,3 +287,37 @@ def test_redirect_fails_the_row_without_a_second_request(spark):
     df = spark.createDataFrame([("a",)], "body string")
     row = enrich(df, F.col("body"), "http://svc.invalid/", tr.post_json(adapter_factory=Redirects)).select("call.*").first()
     assert (row.outcome, row.status, row.attempts, row.response) == ("failed", 302, 1, None)
+
+
+@pytest.mark.parametrize("answer, ends", [
+    (b"HTTP/1.1 200 OK\r\nContent-Length: 1000\r\n\r\n" + b"x" * 1000, "timeout"),
+    (b"HTTP/1.1 200 OK\r\nX-Drip: " + b"x" * 1000, "timeout"),
+    (b"HTTP/1.1 200 OK\r\nContent-Length: 2\r\n\r\nok", "ok"),
+    (b"HTTP/1.1 200 OK\r\n\r\n" + b"x" * 1000, "timeout")])
+def test_a_dripping_answer_ends_at_the_deadline(monkeypatch, answer, ends):
+    """The service is a thread at the other end of a socket pair; it sends a byte every 5 ms."""
+    def connect(connection):
+        ours, theirs = socket.socketpair()
+
+        def serve():
+            theirs.recv(65536)
+            try:
+                for byte in answer:
+                    theirs.sendall(bytes([byte]))
+                    time.sleep(0.005)
+            except OSError:
+                pass
+            theirs.close()
+
+        threading.Thread(target=serve, daemon=True).start()
+        return ours
+
+    monkeypatch.setattr("urllib3.connection.HTTPConnection._new_conn", connect)
+    settings = _Settings(transport=None, method="POST", capacity=1, connect_timeout_s=5, deadline_s=0.8, retry=Backoff(),
+                         accept_any_status=False, on_error="quarantine", virtual_clock=False, context_cols=(), out_names=(), chunk_rows=1)
+    client = tr.post_json().open()
+    started = time.monotonic()
+    row = _call_row(settings, client, tr.Request("http://svc.invalid/", "{}"), started * 1000, 1)
+    took = time.monotonic() - started
+    client.close()
+    assert row["outcome"] == ends and took < 1.1 and (ends == "ok" or took >= 0.79 and row["response"] is None)
