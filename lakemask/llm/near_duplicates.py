@@ -29,6 +29,8 @@ WIDTH = 5
 SIMILARITY = 0.8
 BANDS = 32
 ROWS = 7  # registers in a band; 0.8 similar texts share a band with probability 0.9995
+PART = 100  # texts of a large bucket that meet its pivots in one task
+OUTLINE = 32  # 64-bit words that outline a bag
 BLOCK = 500_000  # characters of the texts that are signed together
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -147,18 +149,32 @@ def components(links: DataFrame) -> DataFrame:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
+def _outline(bag: pd.Series) -> pd.DataFrame:
+    """Each bag as a set of bits, one per shingle modulo their number, and how many shingles share one."""
+    sets = [np.unique(b) for b in bag]
+    marked = np.zeros((len(sets), 64 * OUTLINE), bool)
+    for row, shingles_of in zip(marked, sets):
+        row[shingles_of % (64 * OUTLINE)] = True
+    words = np.packbits(marked, axis=1).view(np.int64)
+    return pd.DataFrame({"bits": list(words), "hidden": [len(s) for s in sets] - marked.sum(axis=1)})
+
+
 def may_be_similar(similarity: float) -> Column:
     """Whether bags ``bag_a`` and ``bag_b`` share enough shingles; true for all pairs that are similar enough.
 
     With u and v, the shares of each bag that the other one lacks, their similarity is at most
-    the mean of (1 - u) / (1 + u) and (1 - v) / (1 + v).
+    the mean of (1 - u) / (1 + u) and (1 - v) / (1 + v).  The common bits of their outlines bound the
+    number of shared shingles from above, so most pairs need no look at the bags.
     """
     def enough(shared: Column) -> Column:
         u, v = ((F.col(f"kinds_{k}") - shared) / F.size(f"bag_{k}") for k in "ab")
         return (1 - u) / (1 + u) + (1 - v) / (1 + v) >= 2 * similarity - 1e-9
 
+    bits_a, bits_b = F.col("outline_a.bits"), F.col("outline_b.bits")
+    common = sum((F.bit_count(bits_a[i].bitwiseAND(bits_b[i])) for i in range(OUTLINE)), F.lit(0))
+    at_most = F.least(common + F.least("outline_a.hidden", "outline_b.hidden"), "kinds_a", "kinds_b")
     # An array of one number, so that the shared shingles are counted once for both shares.
-    return F.exists(F.array(F.size(F.array_intersect("bag_a", "bag_b"))), enough)
+    return enough(at_most) & F.exists(F.array(F.size(F.array_intersect("bag_a", "bag_b"))), enough)
 
 
 def _linked(pairs: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
@@ -188,34 +204,42 @@ def text_classes(texts: DataFrame, similarity: float = SIMILARITY, bands: int =
     shared = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("key").alias("pivot")).where("n > 1")
     members = staged(members.join(shared, "bucket").select("bucket", "key", "pivot"), "buckets")
     keys = members.select("key").distinct()
-    bags = staged(signed.select("key", "bag", "kinds").join(keys, "key", "left_semi").dropDuplicates(["key"]), "bags")
+    outline = F.pandas_udf(_outline, "bits array<bigint>, hidden int")
+    bags = staged(signed.select("key", "bag", "kinds", "bands").join(keys, "key", "left_semi").dropDuplicates(["key"]).withColumn("outline", outline("bag")), "bags")
     labels = staged(keys.select("key", F.col("key").alias("root")), "labels")
 
     # One comparison for each text first: most copies join their class by it.
     first = members.where("key != pivot").groupBy("key").agg(F.min("pivot").alias("b")).select(F.col("key").alias("a"), "b")
     labels = _relabel(labels, staged(_linked(first, bags, similarity), "links"))
-    members, tried, pivots = members.select("bucket", "key"), staged(first, "tried"), 4
+    members, pivots = members.select("bucket", "key"), 4
+    tried = staged(first.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), "tried")
     while True:
         # Buckets that still hold several classes.
         placed = members.join(labels, "key")
-        mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-        open_ones = staged(placed.join(mixed.select("bucket"), "bucket"), "buckets")
+        mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"),
+                                             F.ceil(F.count("*") / PART).alias("parts")).where("low != high")
+        open_ones = staged(placed.join(mixed.select("bucket", "parts"), "bucket"), "buckets")
         if open_ones.isEmpty():
             return labels
         # Pivots come from the smallest classes of a bucket, so that few of them settle it.
         sizes = open_ones.groupBy("bucket", "root").agg(F.count("*").alias("n"))
         order = Window.partitionBy("bucket").orderBy("n", "root", "key")
         ranked = open_ones.join(sizes, ["bucket", "root"]).withColumn("place", F.row_number().over(order))
-        chosen = staged(ranked.where(F.col("place") <= pivots).select("bucket", F.col("key").alias("b"), F.col("root").alias("of_b")), "pivots")
-        of_a, of_b = (bags.select(F.col("key").alias(k), F.col("bag").alias(f"bag_{k}"), F.col("kinds").alias(f"kinds_{k}")) for k in "ab")
-        pairs = (open_ones.withColumnRenamed("key", "a").join(of_a, "a").join(chosen.join(of_b, "b"), "bucket")
-                 .where((F.col("root") != F.col("of_b")) & may_be_similar(similarity))
+        chosen = staged(ranked.where(F.col("place") <= pivots).select("bucket", "parts", F.col("key").alias("b"), F.col("root").alias("of_b")), "pivots")
+        # Large buckets are cut into parts, which meet the pivots in tasks of their own.
+        each_part = chosen.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
+        parts = open_ones.select("bucket", F.pmod(F.xxhash64("key"), "parts").alias("part"), F.col("key").alias("a"), "root")
+        of_a, of_b = (bags.select(F.col("key").alias(k), *[F.col(c).alias(f"{c}_{k}") for c in ("bag", "kinds", "bands", "outline")]) for k in "ab")
+        # Two texts that share several buckets meet in the first of them only.  If that one holds a
+        # single class by now, they are in it.
+        meet_here = F.coalesce(*[F.when(F.col("bands_a")[i] == F.col("bands_b")[i], F.col("bands_a")[i])
+                                 for i in range(bands)]) == F.col("bucket")
+        pairs = (parts.join(of_a, "a").join(each_part.join(of_b, "b"), ["bucket", "part"])
+                 .where((F.col("root") != F.col("of_b")) & meet_here & may_be_similar(similarity))
                  .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-                 .join(tried.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), ["a", "b"], "left_anti"))
-        pairs = staged(pairs, "pairs")
+                 .join(tried, ["a", "b"], "left_anti"))
         labels = _relabel(labels, staged(_linked(pairs, bags, similarity), "links"))
-        tried = tried.unionByName(pairs)
-        # A pivot has met all other classes of its bucket, so it can leave.
+        # A pivot has met all other classes that it had to meet in this bucket, so it can leave.
         members = open_ones.select("bucket", "key").join(chosen.select("bucket", F.col("b").alias("key")), ["bucket", "key"], "left_anti")
         pivots *= 8
 
