@@ -13,6 +13,7 @@ import heapq
 import json
 import os
 import re
+import struct
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from lakemask.llm.text import library_tokenizer, staged, table, tokenizer_path
 from lakemask.llm.transducer import Transducer, compile_lexicon
 
-MEMORY = 200_000  # words whose ids a task remembers before it starts anew
+MEMORY = 500_000  # words whose ids a task remembers before it starts anew
 BLOCK = 1_000_000  # characters of the texts that are looked up together
 # Characters that Unicode composition leaves alone, whose lower case depends on no neighbour,
 # and that are white space for ``str.split`` just where they are for the vocabulary.
@@ -55,6 +56,10 @@ class WordVocabulary:
         named = [(vocab[a], vocab[b], vocab[a + b]) for a, b in pairs]
         self.ranks = {(a, b): rank for rank, (a, b, _) in enumerate(named)}
         self.made = [made for _, _, made in named]
+        # The same rules as sorted arrays, for many words at once.
+        keys = np.array([a << 32 | b for a, b, _ in named], np.int64)
+        self.by_key = np.argsort(keys)
+        self.keys = keys[self.by_key]
         self.library = library_tokenizer(path)
         self.specials = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special = re.compile("(" + "|".join(map(re.escape, sorted(self.specials, key=len, reverse=True))) + ")"
@@ -82,6 +87,51 @@ class WordVocabulary:
                 ranks[i] = rank_of((ids[i], ids[i + 1]), none)
         return ids
 
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair of ids; the number of rules where none fits."""
+        keys = left << 32 | right
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.by_key[at], len(self.made))
+
+    def merge_all(self, words: list[bytes]) -> list[list[int]]:
+        """Ids of many words; in each step, every word takes the merge that ``merge`` would take."""
+        if not self.made:
+            return [self.merge(word) for word in words]
+        long = {i: self.merge(word) for i, word in enumerate(words) if len(word) > 64}
+        found = [long.get(i) for i in range(len(words))]
+        word = np.repeat(np.arange(len(words)), [0 if i in long else len(w) for i, w in enumerate(words)])
+        data = np.frombuffer(b"".join(w for i, w in enumerate(words) if i not in long), np.uint8)
+        ends = np.append(word[1:] != word[:-1], True)[:len(word)]
+        ids = np.where(ends, np.array(self.last, np.int64)[data], np.array(self.first, np.int64)[data])
+        none, made = len(self.made), np.array(self.made, np.int64)
+        rank = np.append(np.where(ends[:-1], none, self._ranks(ids[:-1], ids[1:])), none)[:len(ids)]
+        while len(ids):
+            start = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+            size = np.diff(np.append(start, len(ids)))
+            best = np.repeat(np.minimum.reduceat(rank, start), size)
+            done = best == none
+            if done.any():
+                flat, owner = ids[done].tolist(), word[done]
+                cut = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+                for i, a, b in zip(owner[cut].tolist(), cut.tolist(), np.append(cut[1:], len(flat)).tolist()):
+                    found[i] = flat[a:b]
+                word, ids, rank, best = word[~done], ids[~done], rank[~done], best[~done]
+                if not len(ids):
+                    break
+            at = np.flatnonzero(rank == best)
+            at = at[np.append(True, word[at][1:] != word[at][:-1])]  # the leftmost of each word
+            ids[at] = made[rank[at]]
+            keep = np.ones(len(ids), bool)
+            keep[at + 1] = False
+            rank[at] = rank[at + 1]  # of no pair yet, but right at the end of a word
+            word, ids, rank = word[keep], ids[keep], rank[keep]
+            at = at - np.arange(len(at))
+            for left in (at - 1, at):  # the pairs that changed
+                left = left[(left >= 0) & (left + 1 < len(ids))]
+                left = left[word[left] == word[left + 1]]
+                rank[left] = self._ranks(ids[left], ids[left + 1])
+        return found
+
     def _merge_long(self, ids: list[int]) -> list[int]:
         """The same merges by a queue of pairs, whose time grows little faster than the word."""
         after, before = [*range(1, len(ids)), -1], [*range(-1, len(ids) - 1)]
@@ -113,28 +163,42 @@ class Encoder:
     def __init__(self, vocabulary: str, lexicon: str):
         self.vocabulary = WordVocabulary(vocabulary)
         self.lexicon = Transducer(lexicon)
-        self.memory: dict[str, tuple[int, ...]] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        """Start with the special tokens alone; a space tells them from chunks of the same letters."""
+        specials = self.vocabulary.specials
+        # Of each chunk, its ids as 32-bit integers, and what they decode to.
+        self.ids: dict[str, bytes] = {f" {token}": struct.pack("<I", i) for token, i in specials.items()}
+        self.decoded: dict[str, str] = {f" {token}": token for token in specials}
 
     def learn(self, chunks: set[str]) -> None:
         """Remember the ids of ``chunks``; their words are looked up all at once."""
-        if len(self.memory) + len(chunks) > MEMORY:
-            self.memory.clear()
+        if len(self.ids) + len(chunks) > MEMORY:
+            self.forget()
         pieces = self.vocabulary.pieces
-        new = {chunk: pieces(chunk) for chunk in chunks if chunk not in self.memory}
+        new = {chunk: [chunk] if chunk.isascii() and chunk.isalpha() else pieces(chunk)
+               for chunk in chunks if chunk not in self.ids}
         distinct = list({word for found in new.values() for word in found})
         spelled = [word.encode("utf-8") for word in distinct]
-        ids = {word: self.vocabulary.merge(raw) if known is None else known
-               for word, raw, known in zip(distinct, spelled, self.lexicon.lookup(spelled))}
+        ids = dict(zip(distinct, self.lexicon.lookup(spelled)))
+        unseen = [(word, raw) for word, raw in zip(distinct, spelled) if ids[word] is None]
+        ids.update(zip([word for word, _ in unseen], self.vocabulary.merge_all([raw for _, raw in unseen])))
         for chunk, found in new.items():
-            self.memory[chunk] = tuple(ids[found[0]] if len(found) == 1 else [i for word in found for i in ids[word]])
+            made = ids[found[0]] if len(found) == 1 else [i for word in found for i in ids[word]]
+            self.ids[chunk] = struct.pack(f"<{len(made)}I", *made)
+            self.decoded[chunk] = self.decode(made)
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[tuple[bytes, str]]:
+        """Ids of each text, as 32-bit integers, and what they decode to.
 
-    def encode(self, texts: Iterable[str | None]) -> Iterator[list[int]]:
-        """Ids of each text; texts are taken in blocks, so that one look-up serves many words."""
+        Texts are taken in blocks, so that one look-up serves many words.
+        """
         block, size = [], 0
         for text in texts:
             text = text or ""
             specials = self.vocabulary.specials
-            block.append([(part, None) if part in specials else (None, self.vocabulary.chunks(part))
+            block.append([[f" {part}"] if part in specials else self.vocabulary.chunks(part)
                           for part in self.vocabulary.special.split(text)])
             size += len(text)
             if size > BLOCK:
@@ -142,17 +206,12 @@ class Encoder:
                 block, size = [], 0
         yield from self._encode_block(block)
 
-    def _encode_block(self, block: list) -> Iterator[list[int]]:
-        self.learn({chunk for parts in block for _, chunks in parts for chunk in chunks or ()})
+    def _encode_block(self, block: list[list[list[str]]]) -> Iterator[tuple[bytes, str]]:
+        self.learn(set().union(*(chunks for parts in block for chunks in parts)))
         for parts in block:
-            ids: list[int] = []
-            for special, chunks in parts:
-                if special is not None:
-                    ids.append(self.vocabulary.specials[special])
-                else:
-                    for found in map(self.memory.__getitem__, chunks):
-                        ids += found
-            yield ids
+            # All tokens are joined by spaces, those of one chunk like those of two.
+            chunks = parts[0] if len(parts) == 1 else [chunk for part in parts for chunk in part]
+            yield b"".join(map(self.ids.__getitem__, chunks)), " ".join(map(self.decoded.__getitem__, chunks))
 
     def decode(self, ids: list[int]) -> str:
         return " ".join(map(self.vocabulary.spelling.__getitem__, ids))
@@ -201,7 +260,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", lexicon_size: i
     @F.pandas_udf("array<int>")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([np.array(x, np.int32) for x in _encoder(vocabulary, lexicon).encode(texts)],
+            yield pd.Series([np.frombuffer(x, "<i4") for x, _ in _encoder(vocabulary, lexicon).encode(texts)],
                             dtype=object)
 
     return ids(text)
@@ -224,9 +283,8 @@ def document_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         encoder = _encoder(vocabulary, lexicon)
         for texts in batches:
             rows = []
-            for ids in encoder.encode(texts):
-                rows.append((len(ids), hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest(),
-                             hashlib.sha256(encoder.decode(ids).encode("utf-8")).hexdigest()))
+            for ids, decoded in encoder.encode(texts):
+                rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded.encode("utf-8")).hexdigest()))
             yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
     return docs.select("doc_id", digests("text").alias("d")).select("doc_id", "d.*")

@@ -156,7 +156,7 @@ def test_plain_characters_are_normalised_as_the_library_does(tmp_path):
     encoder = word_bpe.Encoder(path, str(tmp_path / "none.npy"))
     samples = [f"a{chr(c)}b 1{chr(c)}{chr(c)} {chr(c)}2 .{chr(c)}!" for c in range(0x2100) if word_bpe._PLAIN.fullmatch(chr(c))]
     want = text.library_tokenizer(path).encode_batch(samples, add_special_tokens=False)
-    assert list(encoder.encode(samples)) == [e.ids for e in want]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids, _ in encoder.encode(samples)] == [e.ids for e in want]
 
 
 def test_transducer_shares_states(tmp_path):
