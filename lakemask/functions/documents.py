@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 _HIDDEN_COMPONENT = r"(^|/)[._]"
 
 TOKEN_PREFIX = "tok_"
-TOKEN_PATTERN = r"^tok_[0-9a-f]{64}$"
+TOKEN_PATTERN = r"^tok_[0-9a-f]{64}\z"
 
 
 def is_hidden(path: Column) -> Column:

@@ -144,14 +144,14 @@ def read_lake(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(LAKE_SCHEMA).json(root)
 
 
-def lake_rows(lake: DataFrame) -> DataFrame:
-    """The flat columns by which a lake is compared with its input."""
+def lake_rows(lake: DataFrame, *more: str) -> DataFrame:
+    """The flat columns by which a lake is compared with its input, and ``more`` columns."""
     p, s = F.col("payload"), F.col("payload.source")
     return lake.select(*BUCKETS, s["name"].alias("server_name"), s["rs"].alias("rs"),
                        s["collection"].alias("collection"), p["op"].alias("op"),
                        s["ts_ms"].alias("source_ts_ms"), s["ord"].alias("ord"), p["ts_ms"].alias("ts_ms"),
                        s["snapshot"].alias("snapshot"), p["after"].alias("after"), p["patch"].alias("patch"),
-                       p["filter"].alias("filter"))
+                       p["filter"].alias("filter"), *more)
 
 
 def write_table(df: DataFrame, root: str, mode: str = "append", partition_by: list[str] | None = None) -> None:

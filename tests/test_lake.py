@@ -17,7 +17,7 @@ import pytest
 
 from lakemask.config import JobConfig
 from lakemask.operators import transports as tr
-from lakemask.plans import backfill, lakes, letters
+from lakemask.plans import backfill, lakes, letters, remask
 from lakemask.sinks import lake
 from lakemask.sources.landing import read_lines
 from lakemask.streaming import jobs
@@ -394,3 +394,47 @@ def test_a_rerun_leaves_no_stray_files_in_hours_without_input(spark, two_lines):
     lakes.rerun_hours(spark, root, out, tr.LocalTokenizer(), URL, "2026-02-27T00:00:00Z", FIRST_HOUR[1])
     assert not os.path.exists(stray) and os.path.exists(outside)
     assert _counts(spark, out)[0] > 2  # those of the bucket outside the range are still there
+
+
+def test_patches_are_masked_in_place_whenever_the_job_is_killed(spark, tmp_path):
+    secret = ["plain", "tok_" + "a" * 64, "tok_" + "a" * 64 + "\n", None]
+    fields = [{"updatedFields": "text", "removedFields": None, "n": 1}, {"updatedFields": {"a": 1}}, {"other": "text"}, None, "text"]
+    lines = []
+    for i, (patch, description) in enumerate((p, d) for p in secret for d in fields):
+        change = json.loads(envelope(i, T0 + i % 3 * HOUR))
+        change["payload"] |= {"patch": patch, "updateDescription": description}
+        lines.append(json.dumps(change))
+    untouched = envelope(99, T0 + 9 * HOUR)
+    os.makedirs(tmp_path / "in")
+    (tmp_path / "in" / "a.json").write_text("\n".join([*lines, lines[0], untouched]) + "\n")
+    out = backfill.Outputs(*(str(tmp_path / n) for n in ("lake", "rejects", "dead")))
+    backfill.run_backfill(spark, str(tmp_path / "in"), out, tr.LocalTokenizer(), URL)
+
+    def rows():
+        found = lake.read_lake(spark, out.lake).selectExpr(
+            "payload.source.ord", "hour", "payload.patch", "to_json(payload.updateDescription) AS d", "payload.after").collect()
+        return sorted(map(tuple, found), key=str)
+
+    def token(text):
+        return text if text is None or text == secret[1] else tr.tokenize_text(text)
+
+    def description(d):
+        parsed = json.loads(d) if d else None
+        if isinstance(parsed, dict) and "updatedFields" in parsed:
+            parsed["updatedFields"] = token(parsed["updatedFields"]) if isinstance(parsed["updatedFields"], str) else None
+        return parsed
+
+    expected = [(o, h, token(p), description(d), a) for o, h, p, d, a in rows()]
+    files = set(glob.glob(f"{out.lake}/**/hour=09/*.gz", recursive=True))
+
+    def kill():
+        raise RuntimeError("killed")
+
+    for _ in range(2):
+        with pytest.raises(RuntimeError, match="killed"):
+            remask.remask(spark, out.lake, tr.LocalTokenizer(), URL, on_ready=kill)
+    remask.remask(spark, out.lake, tr.LocalTokenizer(), URL)
+    assert sorted(str((*r[:3], json.loads(r[3]) if r[3] else None, r[4])) for r in rows()) == sorted(map(str, expected))
+    after = set(glob.glob(f"{out.lake}/**/*.gz", recursive=True))
+    remask.remask(spark, out.lake, tr.LocalTokenizer(), URL)
+    assert files < after == set(glob.glob(f"{out.lake}/**/*.gz", recursive=True))
