@@ -254,14 +254,17 @@ def test_near_duplicates_match_brute_force(spark):
 def test_pairs_are_left_out_only_when_not_similar(spark):
     rng = np.random.default_rng(3)
     rows = []
-    for _ in range(400):
+    for i in range(400):
         # Two bags that differ in a few shingles and in how often they hold some of them.
         base = rng.integers(0, 40, rng.integers(1, 60))
         a, b = (np.concatenate([rng.permutation(base)[rng.integers(0, 1 + len(base) // 5):], rng.integers(40, 60, rng.integers(0, 4))])
                 for _ in range(2))
+        a, b = a << i % 12, b << i % 12  # shifted far, many shingles share a bit of the outlines
         if len(a) and len(b):
             rows.append((a.tolist(), b.tolist(), len(set(a.tolist())), len(set(b.tolist())), near_duplicates.probability_jaccard(a, b)))
     df = spark.createDataFrame(rows, "bag_a array<int>, bag_b array<int>, kinds_a int, kinds_b int, similarity double")
+    outline = F.pandas_udf(near_duplicates._outline, "bits array<bigint>, hidden int")
+    df = df.withColumn("outline_a", outline("bag_a")).withColumn("outline_b", outline("bag_b"))
     got = df.select("similarity", near_duplicates.may_be_similar(0.8).alias("kept")).collect()
     assert all(r.kept for r in got if r.similarity >= 0.8)
     assert any(r.similarity >= 0.8 for r in got) and any(not r.kept for r in got)
