@@ -177,15 +177,14 @@ def may_be_similar(similarity: float) -> Column:
     return enough(at_most) & F.exists(F.array(F.size(F.array_intersect("bag_a", "bag_b"))), enough)
 
 
-def _linked(pairs: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) of keys whose bags are similar enough."""
+def _similar(similarity: float) -> Column:
+    """Whether the bags ``bag_a`` and ``bag_b`` are similar enough."""
 
     @F.pandas_udf("double")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([probability_jaccard(x, y) for x, y in zip(a, b)], dtype=float)
 
-    of_a, of_b = (bags.select(F.col("key").alias(k), F.col("bag").alias(f"bag_{k}")) for k in "ab")
-    return pairs.join(of_a, "a").join(of_b, "b").where(similar("bag_a", "bag_b") >= similarity).select("a", "b")
+    return similar("bag_a", "bag_b") >= similarity
 
 
 def _relabel(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -210,9 +209,10 @@ def text_classes(texts: DataFrame, similarity: float = SIMILARITY, bands: int =
 
     # One comparison for each text first: most copies join their class by it.
     first = members.where("key != pivot").groupBy("key").agg(F.min("pivot").alias("b")).select(F.col("key").alias("a"), "b")
-    labels = _relabel(labels, staged(_linked(first, bags, similarity), "links"))
+    bag_a, bag_b = (bags.select(F.col("key").alias(k), F.col("bag").alias(f"bag_{k}")) for k in "ab")
+    links = first.join(bag_a, "a").join(bag_b, "b").where(_similar(similarity)).select("a", "b")
+    labels = _relabel(labels, staged(links, "links"))
     members, pivots = members.select("bucket", "key"), 4
-    tried = staged(first.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), "tried")
     while True:
         # Buckets that still hold several classes.
         placed = members.join(labels, "key")
@@ -234,11 +234,10 @@ def text_classes(texts: DataFrame, similarity: float = SIMILARITY, bands: int =
         # single class by now, they are in it.
         meet_here = F.coalesce(*[F.when(F.col("bands_a")[i] == F.col("bands_b")[i], F.col("bands_a")[i])
                                  for i in range(bands)]) == F.col("bucket")
-        pairs = (parts.join(of_a, "a").join(each_part.join(of_b, "b"), ["bucket", "part"])
+        links = (parts.join(of_a, "a").join(each_part.join(of_b, "b"), ["bucket", "part"])
                  .where((F.col("root") != F.col("of_b")) & meet_here & may_be_similar(similarity))
-                 .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-                 .join(tried, ["a", "b"], "left_anti"))
-        labels = _relabel(labels, staged(_linked(pairs, bags, similarity), "links"))
+                 .where(_similar(similarity)).select("a", "b"))
+        labels = _relabel(labels, staged(links, "links"))
         # A pivot has met all other classes that it had to meet in this bucket, so it can leave.
         members = open_ones.select("bucket", "key").join(chosen.select("bucket", F.col("b").alias("key")), ["bucket", "key"], "left_anti")
         pivots *= 8
