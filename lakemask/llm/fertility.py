@@ -1,16 +1,17 @@
 """Quality rules from tokenizer fertility.
 
-A public vocabulary was fitted to ordinary text, so it spells ordinary text in few, varied
+Public vocabularies were fitted to ordinary text, so they spell ordinary text in few, varied
 tokens.  Debris (symbol noise, shouted or garbled text, encodings gone wrong) needs more
-tokens per character, falls back to single bytes, or repeats a few tokens.  Each text is
-encoded once and judged by four measures against the band of its language, or of its
-script where the language is unknown.
+tokens per character, falls back to single bytes, or repeats a few tokens.  Two vocabularies
+encode the words of each text, joined by single spaces so that its layout does not count, and
+each judges them by three measures against its band for the language, or for the script where
+the language is unknown.
 """
 
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemask.llm.text import rank_encoding, table, tokenizer_path, words
+from lakemask.llm.text import piece_model, rank_encoding, table, tokenizer_path, words
 
 SYMBOLS = "#*$%&|<>"
 SEPARATORS = " \t\n\x0b\x0c\r"
@@ -26,39 +27,38 @@ BLOCK = 65_536
 
 
 class Band(NamedTuple):
-    """Accepted range of characters per token, largest byte share, smallest token entropy in bits, largest collision share."""
+    """Least and most characters per token, largest byte share, smallest token entropy in bits."""
 
     low: float
     high: float
     byte_share: float
     entropy: float
-    collision: float = 1.0
 
 
-# By language code, then by script.  The least characters per token and the collision share of a language are
-# the outer 0.2 % quantiles of clean labelled texts.  The other bounds are wide: other prose has longer words and
-# more rare characters than those texts, and the entropy of short texts is low.
+# By language code, then by script; one band for each of ``VOCABULARIES``.  The least characters per token and the
+# entropy lie between clean prose (labelled texts, licences, manuals) and debris.  The other bounds are wide.
 BANDS = {
-    "en": Band(2.01, 12.0, 0.10, 3.0, 0.0177),
-    "de": Band(2.16, 12.0, 0.10, 3.0, 0.0180),
-    "fr": Band(1.83, 12.0, 0.10, 3.0, 0.0188),
-    "es": Band(1.90, 12.0, 0.10, 3.0, 0.0209),
-    "latin": Band(1.8, 12.0, 0.15, 3.0),
-    "greek": Band(0.8, 12.0, 0.60, 3.0),
-    "cyrillic": Band(0.8, 12.0, 0.60, 3.0),
-    "cjk": Band(0.3, 6.0, 0.95, 3.0),
-    "other": Band(0.3, 12.0, 0.95, 3.0),
+    "en": (Band(1.88, 12.0, 0.10, 5.1), Band(1.6, 12.0, 0.10, 5.1)),
+    "de": (Band(1.95, 12.0, 0.10, 5.1), Band(1.6, 12.0, 0.10, 5.1)),
+    "fr": (Band(1.70, 12.0, 0.10, 5.1), Band(1.5, 12.0, 0.10, 5.1)),
+    "es": (Band(1.79, 12.0, 0.10, 5.1), Band(1.5, 12.0, 0.10, 5.1)),
+    "latin": (Band(1.65, 12.0, 0.15, 4.6), Band(1.3, 12.0, 0.15, 4.6)),
+    "greek": (Band(0.8, 12.0, 0.60, 2.5), Band(0.6, 12.0, 0.60, 2.5)),
+    "cyrillic": (Band(0.8, 12.0, 0.60, 2.5), Band(0.6, 12.0, 0.60, 2.5)),
+    "cjk": (Band(0.3, 6.0, 0.95, 2.5), Band(0.3, 6.0, 0.98, 2.5)),
+    "other": (Band(0.3, 12.0, 0.95, 2.5), Band(0.25, 12.0, 1.0, 2.5)),
 }
-
 # First code point of each range, and the script from there on.
 SCRIPT_STARTS = ((0, "latin"), (0x370, "greek"), (0x400, "cyrillic"), (0x530, "other"), (0x1E00, "latin"),
                  (0x1F00, "greek"), (0x2000, "other"), (0x2E80, "cjk"), (0xD7B0, "other"), (0xF900, "cjk"),
                  (0xFB00, "other"), (0x20000, "cjk"), (0x323B0, "other"))
 _STARTS = np.array([start for start, _ in SCRIPT_STARTS], np.uint32)
 
+MEASURES = ("chars_per_token", "byte_share", "entropy")
+VOCABULARIES = ("byte_bpe_multi_50k.tiktoken", "piece_bpe_32k.model")
 COLUMNS = ("n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
-           "chars_per_token double, byte_share double, entropy double, collision double, script string, base_failed boolean, "
-           "kept boolean")
+           "chars_per_token array<double>, byte_share array<double>, entropy array<double>, script string, "
+           "base_failed boolean, kept boolean")
 
 
 def script_of(text: str) -> str:
@@ -95,8 +95,11 @@ def repeated_words(tokens: list[str]) -> int:
 
 
 @functools.lru_cache(maxsize=4)
-def _partial_tokens(path: str) -> np.ndarray:
+def _byte_tokens(path: str) -> np.ndarray:
     """Marks the tokens that hold no whole characters: the bytes a vocabulary falls back to."""
+    if path.endswith(".model"):
+        model = piece_model(path)
+        return np.array([model.is_byte(token) for token in range(model.vocab_size())])
     encoding = rank_encoding(path)
     partial = np.zeros(encoding.n_vocab, bool)
     for token in range(encoding.n_vocab):
@@ -109,31 +112,33 @@ def _partial_tokens(path: str) -> np.ndarray:
     return partial
 
 
-def fertility(text: str, n_chars: int, vocabulary: str) -> tuple[float, float, float, float]:
-    """Characters per token, share of byte tokens, entropy of the tokens in bits, and collision share.
+def fertility(text: str, n_chars: int, vocabulary: str) -> tuple[float, float, float]:
+    """Characters per token, share of byte tokens, and entropy of the tokens in bits.
 
-    The collision share is the chance that two tokens of the text are equal.  It does not depend on
-    the length of the text, and grows when one token, such as the bar between menu items, is found
-    everywhere, even if all others are varied.
+    The entropy is that of order two: the negative logarithm of the chance that two tokens of the
+    text are equal.  Unlike Shannon's it does not grow with the length of the text, and it is low
+    when one token, such as the bar between menu items, is found everywhere, even if all others
+    are varied.
 
     Long texts are encoded in blocks, which bounds memory and moves a measure by at most
     one token per block.
     """
-    encoding = rank_encoding(vocabulary)
-    counts = np.zeros(encoding.n_vocab, np.int64) if len(text) > BLOCK else None
+    if vocabulary.endswith(".model"):
+        encode = functools.partial(piece_model(vocabulary).encode, num_threads=1)
+    else:
+        encode = functools.partial(rank_encoding(vocabulary).encode_to_numpy, disallowed_special=())
+    is_byte = _byte_tokens(vocabulary)
+    counts = np.zeros(len(is_byte), np.int64)
     for start in range(0, len(text), BLOCK):
-        ids = encoding.encode_to_numpy(text[start:start + BLOCK], disallowed_special=())
-        if counts is not None:
-            counts += np.bincount(ids, minlength=len(counts))
-    kinds, n = (np.flatnonzero(counts), counts[counts > 0]) if counts is not None else np.unique(ids, return_counts=True)
-    total = int(n.sum())
-    share = n / total
-    return (n_chars / total, float(share[_partial_tokens(vocabulary)[kinds]].sum()),
-            float(-(share * np.log2(share)).sum()), float((share * (n - 1)).sum()) / max(total - 1, 1))
-
-
-def judge(text: str | None, lang: str | None, vocabulary: str, min_words: int, max_repeat_percent: float,
-          bands: dict[str, Band]) -> tuple:
+        counts += np.bincount(encode(text[start:start + BLOCK]), minlength=len(counts))
+    total = int(counts.sum())
+    equal_pairs = int((counts * (counts - 1)).sum())
+    return (n_chars / total, float(counts[is_byte].sum() / total),
+            float(np.log2(max(total * (total - 1), 1) / max(equal_pairs, 1))))
+
+
+def judge(text: str | None, lang: str | None, vocabularies: Sequence[str], min_words: int = 50,
+          max_repeat_percent: float = 50, bands: dict[str, tuple[Band, ...]] = BANDS) -> tuple:
     """Counts, measures and verdict of one text, in the order of ``COLUMNS``."""
     text = text or ""
     tokens = words(text)
@@ -143,32 +148,32 @@ def judge(text: str | None, lang: str | None, vocabulary: str, min_words: int, m
     repeats = repeated_words(tokens)
     failed = n_words < min_words or 100 * repeats > max_repeat_percent * n_words
     script = script_of(text)
+    measures, good = [(None, None, None)] * len(vocabularies), False
     if n_words:
-        measures = fertility(text, n_chars, vocabulary)
-        band = bands.get(lang) or bands.get(script) or bands["other"]
-        good = (band.low <= measures[0] <= band.high and measures[1] <= band.byte_share
-                and measures[2] >= band.entropy and measures[3] <= band.collision)
-    else:
-        measures, good = (None, None, None, None), False
-    return (n_words, n_chars, sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines)), repeats, *measures,
-            script, failed, good and not failed)
+        joined = " ".join(tokens)
+        measures = [fertility(joined, n_chars, path) for path in vocabularies]
+        good = all(band.low <= chars <= band.high and byte_share <= band.byte_share and entropy >= band.entropy
+                   for (chars, byte_share, entropy), band in zip(measures, bands.get(lang) or bands[script]))
+    return (n_words, n_chars, sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines)), repeats,
+            *map(list, zip(*measures)), script, failed, good and not failed)
 
 
-def measure(docs: DataFrame, text: str = "text", lang: str | None = "lang", vocabulary: str | None = None,
-            min_words: int = 50, max_repeat_percent: float = 50, bands: dict[str, Band] = BANDS,
+def measure(docs: DataFrame, text: str = "text", lang: str | None = "lang", vocabularies: Sequence[str] | None = None,
+            min_words: int = 50, max_repeat_percent: float = 50, bands: dict[str, tuple[Band, ...]] = BANDS,
             out: str = "quality") -> DataFrame:
     """Add struct ``out`` with the fields of ``COLUMNS``; no row moves between tasks.
 
+    ``vocabularies`` are files of public tokenizers, in the order of the bands of a language.
     A null or empty text has zero counts, null measures, and is not kept.  A null or unknown
-    language is judged by the script of the text.
+    language is judged by the script of the text.  Repeated rows get equal verdicts.
     """
-    path = vocabulary or tokenizer_path("byte_bpe_multi_50k.tiktoken")
+    paths = vocabularies or [tokenizer_path(name) for name in VOCABULARIES]
 
     @F.pandas_udf(COLUMNS)
     def verdicts(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         names = [part.split()[0] for part in COLUMNS.split(", ")]
         for texts, langs in batches:
-            yield pd.DataFrame([judge(t, code, path, min_words, max_repeat_percent, bands)
+            yield pd.DataFrame([judge(t, code, paths, min_words, max_repeat_percent, bands)
                                 for t, code in zip(texts, langs)], columns=names)
 
     return docs.withColumn(out, verdicts(F.col(text), F.col(lang) if lang else F.lit(None).cast("string")))
@@ -179,9 +184,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
     q = measure(docs).select("doc_id", "quality.*")
     return q.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-                    "kept", "chars_per_token", "byte_share", "entropy", "script", "collision")
+                    "kept", *MEASURES, "script")
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents whose verdict is ``kept``, with their columns as they are."""
+    """The documents whose verdict is ``kept``, with their columns as they are; null and empty texts go."""
     return measure(docs, out="_quality").where("_quality.kept").drop("_quality")

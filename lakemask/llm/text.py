@@ -54,6 +54,14 @@ def rank_encoding(path: str):
     return tiktoken.Encoding("ranks", pat_str=RANK_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+@functools.lru_cache(maxsize=4)
+def piece_model(path: str):
+    """Tokenizer of a ``.model`` file, loaded once per Python process."""
+    import sentencepiece
+
+    return sentencepiece.SentencePieceProcessor(model_file=path)
+
+
 @functools.lru_cache(maxsize=4)
 def library_tokenizer(path: str):
     """Tokenizer of a ``.json`` file without truncation or padding, loaded once per process."""
