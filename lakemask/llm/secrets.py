@@ -19,11 +19,13 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from lakemask.llm import ledger
 from lakemask.llm.text import table
 
-# From the BEGIN line to the END line, past header lines such as "Proc-Type: 4,ENCRYPTED".  A key that is
-# cut off before its END line reaches to the first hyphen after its header lines.
-_KEY = r"[A-Z ]{0,32}PRIVATE KEY(?: BLOCK)?-----"
-PRIVATE_KEY = (rf"-----BEGIN {_KEY}(?:(?:[^-]|-(?!----(?:BEGIN|END) ))*+-----END {_KEY}"
-               r"|(?:\s*+[A-Za-z][A-Za-z0-9-]*+:[^\r\n]*+)*+[^-]*+)")
+# A BEGIN line, header lines such as "Proc-Type: 4,ENCRYPTED", lines of base64 characters and the END line, which a
+# cut-off key lacks.  Line ends may be escaped, as in JSON.  Prose that names the BEGIN line is no key: its words are short.
+_MARK = r"[A-Z ]{0,32}PRIVATE KEY(?: BLOCK)?-----"
+_GAP = r"(?:\s|\\[nr])*+"
+_BASE64 = "[A-Za-z0-9+/=]"
+PRIVATE_KEY = (rf"-----BEGIN {_MARK}(?:{_GAP}[A-Za-z][A-Za-z0-9-]*+:(?:(?!\\[nr])[^\r\n])*+)*+(?:{_GAP}{_BASE64}{{16,}}+)++"
+               rf"(?:(?:{_GAP}{_BASE64}++){{0,3}}{_GAP}-----END {_MARK}|\s*+(?=-----|\Z))?")
 
 # Kind, pattern, group whose length is tested, least length.  The first three are the base rules.
 RULES = (

@@ -7,6 +7,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from pydoc_data.topics import topics
 
 import numpy as np
 import pytest
@@ -75,18 +76,41 @@ def test_quality_counts(spark, docs):
         == Counter((r.doc_id, *counts(r.text)) for r in _texts(spark, docs))
 
 
+def _kept(t, lang):
+    return fertility.judge(t, lang, [text.tokenizer_path(name) for name in fertility.VOCABULARIES])[-1]
+
+
 def test_fertility_tells_noise_from_prose():
-    vocabulary = text.tokenizer_path("byte_bpe_multi_50k.tiktoken")
     good = "The committee will publish its findings on water quality in the spring of next year. " \
            "Members of the public may comment until then, and every comment gets an answer within a month. " \
            "Towns along the river have asked for new filters, better maps and more frequent tests of wells, " \
            "while farmers want clear limits that they can plan for before sowing begins."
     noise = " ".join(f"{w}%#$" for w in good.split())
-    assert [fertility.judge(t, "en", vocabulary, 50, 50, fertility.BANDS)[-1] for t in (good, noise)] == [True, False]
+    assert [_kept(t, "en") for t in (good, noise)] == [True, False]
+
+
+@pytest.mark.parametrize("topic", ["assignment", "objects", "naming", "execmodel", "customization", "import"])
+def test_fertility_keeps_manuals(topic):
+    # Indented prose with many articles, commas and repeated terms.
+    manual = topics[topic]
+    for lang in ("en", None):
+        assert _kept(manual, lang)
+
+
+def test_fertility_keeps_legal_prose():
+    # Invented terms in the manner of a licence.
+    terms = """
+       2. Grant of Rights. Subject to the terms and conditions of this Agreement, each Author hereby grants to You a
+          perpetual, worldwide, non-exclusive, no-charge, royalty-free right to copy, change, show, and pass on the Work
+          and any such changed Work, in source or in object form.
+
+       3. Notices. You must give any other recipients of the Work a copy of this Agreement, and You must keep, in the
+          source form of any changed Work, all notices of the Work, other than those notices that do not belong to any
+          part of the changed Work, and You must mark the files that You changed, and the date of any such change."""
+    assert _kept(terms, "en")
 
 
 def test_fertility_rejects_menu_items_between_bars():
-    vocabulary = text.tokenizer_path("byte_bpe_multi_50k.tiktoken")
     # Invented menus: varied words, but a bar after every one or two of them.
     prose = {
         "fr": "accueil produits services contact panier livraison retours paiement boutique magasins nouvelles promotions "
@@ -97,7 +121,7 @@ def test_fertility_rejects_menu_items_between_bars():
               "salud mascotas bricolaje coches motos seguros bancos empleo formación prensa socios ayuda mapa"}
     for lang, items in prose.items():
         menu = " | ".join(items.split())
-        assert not fertility.judge(menu, lang, vocabulary, 50, 50, fertility.BANDS)[-1]
+        assert not _kept(menu, lang)
 
 
 def test_token_counts_and_cache(spark, docs, tmp_path):
@@ -137,6 +161,67 @@ def test_no_part_of_a_private_key_survives(spark):
     assert got == ["before [secret] after - all"] * 3 + ["[secret]" + public, "[secret]\n[secret]"]
 
 
+def test_text_about_keys_keeps_its_prose(spark):
+    # Invented texts that name the markers of a key without holding one.
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    prose = "a file of this kind starts with the marker, then come many lines of letters and digits. " * 8
+    texts = [f"Look for {begin} since {prose}", f"Everything between {begin} and {end} is secret: {prose}",
+             f"{begin}\n{prose}\n{end}", f"Note: {begin}\nNote: {prose}"]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    for got, text_ in zip([r.text for r in secrets.redact(df).orderBy("id").collect()], texts):
+        assert prose.strip() in got and len(got) > len(text_) - 80
+
+
+def _spans_by_hand(t):
+    """Base spans found letter by letter, without regular expressions."""
+    found, letters = [], "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    runs = lambda allowed, start: next((j for j in range(start, len(t)) if t[j] not in allowed), len(t))
+    lower = "".join(chr(ord(c) + 32) if c in letters else c for c in t)
+    value = letters + letters.lower() + "0123456789+/_.=-"
+    i = 0
+    while i < len(t):
+        name = next((n for n in ("password", "passwd", "secret", "token", "api_key", "apikey") if lower.startswith(n, i)), None)
+        if name:
+            j = i + len(name)
+            j += t[j:j + 1] in ("'", '"')
+            j = runs(" ", j)
+            if t[j:j + 1] in (":", "="):
+                j = runs(" ", j + 1)
+                j += t[j:j + 1] in ("'", '"')
+                end = runs(value, j)
+                if end > j:
+                    if end - j >= 6:
+                        found.append((i, 0, end, "assign"))
+                    i = end
+                    continue
+        i += 1
+    for order, kind, start, allowed, least in ((1, "access", "AKIA", letters + "0123456789", 20), (2, "hex", "", "0123456789abcdef", 24)):
+        i = 0
+        while i < len(t):
+            end = runs(allowed, i + len(start)) if t.startswith(start, i) else i
+            if end > i + len(start):
+                if end - i >= least:
+                    found.append((i, order, end, kind))
+                i = end
+            else:
+                i += 1
+    return sorted(found)
+
+
+def test_base_secrets_match_a_search_by_hand(spark, tmp_path):
+    # Random strings of made-up credentials and of their pieces.
+    draw = random.Random(5)
+    pieces = ["password", "Secret", "API_KEY", "apikey", "token", "=", ":", " ", "'", '"', "abc123", "x", "AKIA", "A1B2C3D4E5F6G7H8", "0123456789abcdef", "é", "\n"]
+    texts = ["".join(draw.choice(pieces) for _ in range(draw.randint(0, 40))) for _ in range(400)] + [None, ""]
+    spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in secrets.document_secrets(spark, str(tmp_path)).collect()}
+    for i, t in enumerate(texts):
+        want = _spans_by_hand(t or "")
+        listed = ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in want)
+        assert got[i].base_sha256 == hashlib.sha256(listed.encode()).hexdigest(), t
+        assert (got[i].n_assign, got[i].n_access, got[i].n_hex) == tuple(sum(k == w[3] for w in want) for k in secrets.BASE)
+
+
 def test_word_encoding_matches_the_library(spark, docs):
     path = text.tokenizer_path("word_bpe_49k.json")
     library = text.library_tokenizer(path)
