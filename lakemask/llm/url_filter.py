@@ -2,8 +2,8 @@
 
 Listed rules judge the pages they fit.  For all other pages the host decides: trust flows
 from hosts with allowed pages along links, distrust flows backwards from hosts with blocked
-pages to those that link there.  Both are shares of the personalised PageRank around the host,
-so they mean the same in a graph of any size.
+pages to those that link there.  Each is a personalised PageRank that starts at the listed
+hosts, divided by the PageRank that starts at all hosts, so both mean the same in a graph of any size.
 """
 
 from __future__ import annotations
@@ -59,26 +59,34 @@ def host_edges(pages: DataFrame) -> DataFrame:
 
 
 def spread(edges: DataFrame, seeds: DataFrame, rounds: int = 12, follow: float = 0.85, checkpoint_every: int = 4) -> DataFrame:
-    """Share (host, rank) that ``seeds`` (host, rank) have in what a surfer visits from each host against ``edges``.
-
-    This is the personalised PageRank of the host, summed over the seeds.  The surfer goes on with
-    chance ``follow`` and takes any link alike, so a host gets the mean of the hosts with an edge to
-    it, however many others share them.  A host without such edges keeps its own rank.  What
-    ``rounds`` leave out is at most ``follow ** rounds``.
+    """Share (host, share) of ``seeds`` (host, weight from 0 to 1) in the PageRank that reaches each host along ``edges``.
+
+    Two ranks move together: ``part`` starts at the seeds, by their weights, and ``whole`` at every
+    host.  A host starts with one unit for each of its links and divides what it has among them, so
+    each link carries as much from a host with many links as from one with few.  The share of a host
+    is ``part / whole`` of what its links bring, and counts by ``follow``; its own weight counts by
+    the rest, or alone if no link leads there.  What ``rounds`` leave out of a rank is at most
+    ``follow ** rounds`` of it.
     """
-    degrees = edges.groupBy("target").agg(F.count("*").alias("n"))
-    weighted = staged(edges.join(degrees, "target").select("source", "target", (F.lit(follow) / F.col("n")).alias("share")),
-                      "edges")
-    start = staged(seeds.join(degrees, F.col("host") == F.col("target"), "left").select(
-        "host", (F.col("rank") * F.when(F.col("n").isNull(), 1.0).otherwise(1 - follow)).alias("rank")), "start")
-    ranks = seeds
+    degrees = edges.groupBy(F.col("source").alias("host")).agg(F.count("*").alias("n"))
+    start = staged(degrees.join(seeds, "host", "left").select(
+        "host", "n", ((1 - follow) * F.col("n") * F.coalesce("weight", F.lit(0.0))).alias("part"),
+        ((1 - follow) * F.col("n")).alias("whole")), "start")
+    ranks = start
     for i in range(1, rounds + 1):
-        passed = ranks.join(weighted, F.col("host") == F.col("source")).select(
-            F.col("target").alias("host"), (F.col("rank") * F.col("share")).alias("rank"))
-        ranks = passed.unionByName(start).groupBy("host").agg(F.sum("rank").alias("rank"))
+        sent = ranks.select(F.col("host").alias("source"), *[(follow * F.col(c) / F.col("n")).alias(c) for c in ("part", "whole")])
+        arrived = edges.join(sent, "source").groupBy(F.col("target").alias("host")).agg(
+            F.sum("part").alias("part"), F.sum("whole").alias("whole"))
+        if i == rounds:
+            break
+        # Hosts without links of their own pass nothing on.
+        ranks = start.join(arrived.select("host", F.col("part").alias("_part"), F.col("whole").alias("_whole")), "host", "left").select(
+            "host", "n", *[(F.col(c) + F.coalesce(f"_{c}", F.lit(0.0))).alias(c) for c in ("part", "whole")])
         if i % checkpoint_every == 0:
             ranks = staged(ranks, "ranks")
-    return ranks
+    own = F.coalesce("weight", F.lit(0.0))
+    linked = follow * F.col("part") / F.col("whole") + (1 - follow) * own
+    return arrived.join(seeds, "host", "full").select("host", F.coalesce(linked, own).alias("share"))
 
 
 def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, threshold: float = 0.25) -> DataFrame:
@@ -87,20 +95,21 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
     A host starts with the shares of its pages that the rules allow and block, and both spread from
     there as shares from 0 to 1.  A page without a rule is blocked where its host has more distrust
     than trust by over ``threshold``.  Hosts that neither reached are allowed, like pages without a host.
+    Columns of ``pages`` with the name of an added one are replaced, all others kept.
     """
     host, path = host_and_path(F.col("url"))
     judged = pages.withColumn("host", host).withColumn("path", path).withColumn(
-        "_rule", matching_rule(F.col("host"), F.col("path"), rules))
+        "_rule", matching_rule(F.col("host"), F.col("path"), rules)).drop("trust", "distrust")
     edges = staged(host_edges(judged), "links")
     listed = staged(judged.where("host != ''").groupBy("host").agg(
         *[(F.count_if(F.col("_rule.verdict") == v) / F.count("*")).alias(v) for v in ("allow", "block")]), "hosts")
 
     def seeds(verdict: str) -> DataFrame:
-        return listed.where(F.col(verdict) > 0).select("host", F.col(verdict).alias("rank"))
+        return listed.where(F.col(verdict) > 0).select("host", F.col(verdict).alias("weight"))
 
-    trust = spread(edges, seeds("allow")).withColumnRenamed("rank", "trust")
+    trust = spread(edges, seeds("allow")).withColumnRenamed("share", "trust")
     backwards = edges.select(F.col("target").alias("source"), F.col("source").alias("target"))
-    distrust = spread(backwards, seeds("block")).withColumnRenamed("rank", "distrust")
+    distrust = spread(backwards, seeds("block")).withColumnRenamed("share", "distrust")
     known = staged(trust.join(distrust, "host", "full").withColumnRenamed("host", "_host"), "trust")
     found = judged.join(known, F.col("host") == F.col("_host"), "left").drop("_host").fillna(0.0, ["trust", "distrust"])
     by_host = F.when(F.col("distrust") - F.col("trust") > threshold, "block").otherwise("allow")

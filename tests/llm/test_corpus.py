@@ -375,6 +375,30 @@ def test_url_rules_and_hosts(spark):
     assert got[9] == ("clean.io", "/p", None, "allow")
 
 
+def test_columns_of_pages_with_clashing_names(spark):
+    df = spark.createDataFrame([("http://a.net/b", None, "mine", 7, "kept")], "url string, html string, trust string, host int, more string")
+    got = url_filter.judge_pages(df).first()
+    assert (got.host, got.trust, got.more, got.verdict) == ("a.net", 0.0, "kept", "block")
+
+
+def test_ranks_match_dense_matrices(spark):
+    draw = np.random.default_rng(4)
+    links = draw.random((30, 30)) < 0.08  # from row to column
+    np.fill_diagonal(links, False)
+    weight = np.where(draw.random(30) < 0.3, draw.random(30), 0)
+    degree = links.sum(1)
+    passed = 0.85 * links.T / np.maximum(degree, 1)
+    ranks = start = 0.15 * degree * np.array([weight, np.ones(30)])
+    for _ in range(5):
+        ranks = start + ranks @ passed.T
+    part, whole = ranks @ passed.T
+    want = np.where(whole > 0, 0.85 * part / np.where(whole > 0, whole, 1) + 0.15 * weight, weight)
+    edges = spark.createDataFrame([(str(a), str(b)) for a, b in np.argwhere(links)], "source string, target string")
+    seeds = spark.createDataFrame([(str(i), float(w)) for i, w in enumerate(weight) if w], "host string, weight double")
+    got = {int(r.host): r.share for r in url_filter.spread(edges, seeds, rounds=6).collect()}
+    assert np.allclose([got.get(i, 0.0) for i in range(30)], want)
+
+
 @pytest.mark.parametrize("size", [5, 500])
 def test_link_farms_are_blocked_at_any_size(spark, size):
     # Invented hosts; the rules block all of .net.
