@@ -9,7 +9,7 @@ needed (document history, connector gaps) the skew-safe helpers of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakemask import tables
@@ -26,17 +26,18 @@ def _parsed(spark: SparkSession, tables_dir: str, keep=("path", "line_no")) -> D
     return tables.parsed_visible(spark, tables_dir, keep=keep)
 
 
-def events_dedup_frame(parsed: DataFrame, documents: bool = True) -> DataFrame:
+def events_dedup_frame(parsed: DataFrame, documents: bool = True, **more: Column) -> DataFrame:
     """One row per source event (name, rs, source_ts_ms, ord), keeping the earliest copy.
 
     Only compact columns cross the shuffle: the document id and the token of the kept
     copy's document are computed before aggregating, never the document itself, and only
-    with ``documents``.
+    with ``documents``.  ``more`` names further values to take from the kept copy.
     """
     of_document = {
         "doc_id": document_id(F.col("after"), F.col("filter")),
         "masked": F.when(F.col("after").isNotNull(), F.concat(F.lit("tok_"), F.sha2(F.col("after"), 256))),
     } if documents else {}
+    of_document |= more
     compact = parsed.select("name", "rs", "source_ts_ms", "ord", "ts_ms", "path", "line_no", "op", "collection",
                             *[c.alias(k) for k, c in of_document.items()])
     keep = F.min(F.struct("ts_ms", "path", "line_no", "op", "collection", *of_document))
@@ -88,6 +89,48 @@ def document_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return numbered.select("doc_id", "seq", "op", "name", "collection", "source_ts_ms", "ord", "masked")
 
 
+def current_state(events: DataFrame, span_ms: int = 60_000) -> DataFrame:
+    """Fold the changes of each document (name, collection, doc_id) into its state after its last delete.
+
+    ``events`` has those columns and op, source_ts_ms, ord, rs, masked (null without a document) and
+    patched.  They are ordered by source_ts_ms, ord and rs, nulls first.  Documents whose last event is
+    a delete are gone.
+
+    The changes of a document are folded in two steps, first within spans of ``span_ms``, then over
+    its spans, of which only those from the last delete on count.  So no task holds all changes of a
+    document that changes all the time.
+    """
+    document = ["name", "collection", "doc_id"]
+    at, deleted = F.struct("source_ts_ms", "ord", "rs"), F.col("op").eqNullSafe("d")
+    first_span = F.lit(-2**63).cast("bigint")  # of events without a time
+    within = Window.partitionBy(*document, "span")
+    placed = (events.withColumn("span", F.coalesce(F.floor(F.col("source_ts_ms") / span_ms), first_span)).withColumn("at", at)
+              .withColumn("cut", F.max(F.when(deleted, F.col("at"))).over(within))
+              .withColumn("alive", F.col("cut").isNull() | (F.col("at") > F.col("cut")))
+              .withColumn("full_at", F.max(F.when(F.col("alive") & F.col("masked").isNotNull(), F.col("at"))).over(within)))
+    spans = placed.groupBy(*document, "span").agg(
+        F.max(F.struct("at", "op")).alias("last"), F.max(deleted).alias("deleted"), F.count_if("alive").alias("events"),
+        F.max(F.when(F.col("at") == F.col("full_at"), F.struct("at", "masked"))).alias("full"),
+        F.count_if(F.col("alive") & F.col("patched") & (F.col("full_at").isNull() | (F.col("at") > F.col("full_at")))).alias("patches"))
+
+    over = Window.partitionBy(*document)
+    since = lambda found: F.coalesce(F.max(F.when(found, F.col("span"))).over(over), first_span)
+    alive = spans.withColumn("since", since(F.col("deleted"))).where("span >= since").withColumn(
+        "full_since", since(F.col("full").isNotNull()))
+    folded = alive.groupBy(*document).agg(
+        F.sum("events").alias("events"), F.max("full").alias("full"), F.max("last").alias("last"),
+        F.sum(F.when(F.col("span") >= F.col("full_since"), F.col("patches")).otherwise(0)).alias("later_patches"))
+    return folded.where(~F.col("last.op").eqNullSafe("d")).select(
+        *document, "events", "full.masked", F.col("full.at.source_ts_ms").alias("full_ts_ms"), "later_patches",
+        F.col("last.op").alias("last_op"), F.col("last.at.source_ts_ms").alias("last_ts_ms"))
+
+
+def documents_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current masked version of every document that still exists, with the patches it does not hold yet."""
+    events = events_dedup_frame(_parsed(spark, tables_dir), patched=F.col("patch").isNotNull())
+    return current_state(events.where("doc_id is not null"))
+
+
 def distinct_documents_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines and approximate distinct documents (HyperLogLog++, 1% error) per server, collection and day."""
     p = _parsed(spark, tables_dir, keep=("path", "line_no"))

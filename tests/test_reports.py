@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import UTC, datetime
 
@@ -84,6 +85,46 @@ def test_document_history_and_hot_documents(spark, sf001, parsed):
         assert (-ranked[r.rank - 1][0], ranked[r.rank - 1][1]) == (r.events, r.doc_id)
 
 
+def _states(events):
+    """Apply events (name, collection, doc_id, op, ts, ord, rs, masked, patched) one after another."""
+    first = lambda v: (v is not None, v if v is not None else 0)
+    state = {}
+    for name, coll, doc, op, ts, ord_, rs, masked, patched in sorted(
+            events, key=lambda e: (first(e[4]), first(e[5]), (e[6] is not None, e[6] or ""))):
+        if op == "d":
+            state.pop((name, coll, doc), None)
+            continue
+        n, full, full_ts, patches, *_ = state.get((name, coll, doc), (0, None, None, 0))
+        full, full_ts, patches = (masked, ts, 0) if masked is not None else (full, full_ts, patches + patched)
+        state[name, coll, doc] = (n + 1, full, full_ts, patches, op, ts)
+    return state
+
+
+def _as_states(df):
+    return {tuple(r)[:3]: tuple(r)[3:] for r in df.collect()}
+
+
+def test_documents_current_state(spark, sf001, parsed):
+    events = [(name, e["collection"], _doc_id(e["after"], e["filter"]), e["op"], ts, ord_, rs,
+               None if e["after"] is None else "tok_" + hashlib.sha256(e["after"].encode()).hexdigest(), e["patch"] is not None)
+              for (name, rs, ts, ord_), e in _events(parsed).items()]
+    want = _states(e for e in events if e[2] is not None)
+    assert want and _as_states(reports.documents_current_state(spark, sf001)) == want
+
+
+@pytest.mark.parametrize("span_ms", [1, 7, 1000])
+def test_current_state_does_not_depend_on_spans(spark, span_ms):
+    draw = random.Random(2)
+    events = {(draw.choice(["a", None]), "c", draw.choice("xyz"), draw.choice([None, *range(-20, 60)]), draw.choice([None, 1, 2]), draw.choice([None, "r"]))
+              for _ in range(300)}
+    rows = [(n, c, d, draw.choice(["c", "u", "u", "u", None, "d"] if i % 5 == 0 else ["u", "c", None]), ts, o, rs,
+             draw.choice([None, None, f"tok_{i}"]), draw.random() < 0.5) for i, (n, c, d, ts, o, rs) in enumerate(sorted(events, key=str))]
+    df = spark.createDataFrame(rows, "name string, collection string, doc_id string, op string, source_ts_ms bigint, ord int, "
+                                     "rs string, masked string, patched boolean")
+    assert _as_states(reports.current_state(df, span_ms)) == _states(rows)
+    assert reports.current_state(df.limit(0)).count() == 0
+
+
 def test_connector_gaps(spark, sf001, parsed):
     times = defaultdict(set)
     for r in parsed:
