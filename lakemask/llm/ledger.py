@@ -17,6 +17,8 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from lakemask.session import shared_dir
 
+SETTING = "spark.lakemask.ledger"  # names the folder that keeps ledgers between runs
+
 
 def _exists(df: DataFrame, path: str) -> bool:
     context = df.sparkSession.sparkContext
@@ -31,13 +33,15 @@ def resolve(rows: DataFrame, text: str, version: str, compute: Callable[[DataFra
     ``compute`` takes distinct texts as (_blob, _text) and returns (_blob, fields of
     ``schema``).  A null text counts as empty.  ``version`` names whatever else the results
     depend on, such as rules or a vocabulary; another version starts its own ledger.
-    Without ``folder`` the ledger is a new one in the shared checkpoint folder.
+    Without ``folder`` the ledger lies in the folder that the session's setting ``SETTING`` names, or
+    is a new one in the shared checkpoint folder.
 
     Every run writes a folder of its own, which appears once it is complete.  Two runs at the
     same time may both add a text; such repeated rows are equal and are read as one.
     """
     spark = rows.sparkSession
-    ledger = f"{folder or shared_dir(spark, 'ledger')}/version={version}"
+    folder = folder or spark.conf.get(SETTING, None) or shared_dir(spark, "ledger")
+    ledger = f"{folder}/version={version}"
     stored = StructType([StructField("_blob", BinaryType()), *schema])
     content = F.coalesce(F.col(text), F.lit(""))
     keyed = rows.withColumn("_blob", F.unhex(F.sha2(content, 256)))

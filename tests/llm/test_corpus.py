@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lakemask.llm import fertility, mixture, near_duplicates, secrets, shards, text, token_counts, topk, toxicity, transducer, url_filter, word_bpe
+from lakemask.llm import fertility, ledger, mixture, near_duplicates, secrets, shards, text, token_counts, topk, toxicity, transducer, url_filter, word_bpe
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 ODD = [None, "", " \n\t", "one", "a b c", "É’s \x85 don't ﬁ 中文 🎉 <|endoftext|> x", "it's\x1fok\xa0now", "x" * 5000, "the same line\nthe same line\n" * 30]
@@ -135,6 +135,18 @@ def test_token_counts_and_cache(spark, docs, tmp_path):
     assert sorted(runs) == [0, len({r.text or "" for r in _texts(spark, docs)})]  # nothing is encoded twice
 
 
+def test_ledger_folder_from_the_session(spark, docs, tmp_path):
+    spark.conf.set(ledger.SETTING, str(tmp_path))
+    try:
+        first, second = (_multiset(query(spark, docs).collect()) for query in [secrets.document_secrets] * 2)
+        token_counts.document_token_counts(spark, docs).count()
+    finally:
+        spark.conf.unset(ledger.SETTING)
+    runs = [spark.read.parquet(str(p)).count() for p in tmp_path.glob("version=*/run=*")]
+    distinct = len({r.text or "" for r in _texts(spark, docs)})
+    assert first == second and sorted(runs) == [0, distinct, distinct]
+
+
 def test_secret_spans(spark):
     # Invented credentials.
     samples = ["password = 'hunter22' x", "Token:abc", "apikey:a.b-c=d token=zzzzzz", "AKIA" + "A1" * 8, "AKIAAAA", "é" + "0f" * 12 + "g", None]
