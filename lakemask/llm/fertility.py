@@ -128,12 +128,17 @@ def fertility(text: str, n_chars: int, vocabulary: str) -> tuple[float, float, f
     else:
         encode = functools.partial(rank_encoding(vocabulary).encode_to_numpy, disallowed_special=())
     is_byte = _byte_tokens(vocabulary)
-    counts = np.zeros(len(is_byte), np.int64)
-    for start in range(0, len(text), BLOCK):
-        counts += np.bincount(encode(text[start:start + BLOCK]), minlength=len(counts))
+    if len(text) <= BLOCK:
+        kinds, counts = np.unique(encode(text), return_counts=True)
+    else:
+        sums = np.zeros(len(is_byte), np.int64)
+        for start in range(0, len(text), BLOCK):
+            sums += np.bincount(encode(text[start:start + BLOCK]), minlength=len(sums))
+        kinds = np.flatnonzero(sums)
+        counts = sums[kinds]
     total = int(counts.sum())
     equal_pairs = int((counts * (counts - 1)).sum())
-    return (n_chars / total, float(counts[is_byte].sum() / total),
+    return (n_chars / total, float(counts[is_byte[kinds]].sum() / total),
             float(np.log2(max(total * (total - 1), 1) / max(equal_pairs, 1))))
 
 
