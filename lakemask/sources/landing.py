@@ -120,6 +120,18 @@ def batch_bytes(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism * 256 * 1024 * 1024
 
 
+def _pack_small_files(spark: SparkSession) -> None:
+    """Let a task list and read many small files, unless the session has settings of its own.
+
+    By default Spark lists each file of a micro-batch in a task of its own and counts 4 MB for opening
+    a file, so landing files of a few KB would mean more work for tasks than for lines.
+    """
+    for name, value in (("sources.parallelPartitionDiscovery.parallelism", 4 * spark.sparkContext.defaultParallelism),
+                        ("files.openCostInBytes", 256 * 1024)):
+        if spark.conf.get(f"spark.sql.{name}", None) is None:
+            spark.conf.set(f"spark.sql.{name}", str(value))
+
+
 def stream_lines(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
                  max_file_age: str = "36500d", max_bytes_per_trigger: int | None = None) -> DataFrame:
     """The landing folder as a stream of ``path``, ``line``: each new file is read once.
@@ -130,6 +142,7 @@ def stream_lines(spark: SparkSession, root: str, max_files_per_trigger: int | No
     (backpressure).  Each micro-batch goes through the list of all files, so where files are many and
     small, bound the bytes (see ``batch_bytes``).
     """
+    _pack_small_files(spark)
     opts = {"maxFileAge": max_file_age}
     if max_files_per_trigger:
         opts["maxFilesPerTrigger"] = str(max_files_per_trigger)
