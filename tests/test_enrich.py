@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from requests.adapters import BaseAdapter
 
 from lakemask.operators import transports as tr
+from lakemask.operators.deadlines import Deadlines
 from lakemask.operators.enrich import Backoff, _call_row, _Settings, enrich
 
 
@@ -321,3 +322,12 @@ def test_a_dripping_answer_ends_at_the_deadline(monkeypatch, answer, ends):
     took = time.monotonic() - started
     client.close()
     assert row["outcome"] == ends and took < 1.1 and (ends == "ok" or took >= 0.79 and row["response"] is None)
+
+
+def test_calls_that_are_over_leave_no_deadline_behind():
+    watch = Deadlines()
+    for _ in range(1000):
+        with watch.until(60):
+            assert len(watch._calls) == 1
+    assert not watch._calls
+    watch.close()
