@@ -1,6 +1,6 @@
 """Remote enrichment: call a service for every row, in order, with bounded rows in flight.
 
-``enrich`` runs one ``mapInArrow`` stage.  Inside each task a thread pool of
+``enrich`` runs one ``mapInArrow`` stage.  Inside each task a thread pool of up to
 ``capacity`` workers serves a FIFO of at most ``capacity`` rows; a row holds its slot
 from the moment it is admitted until it leaves the FIFO, including while it waits to
 retry, and rows leave in the order they came in even when later calls finish first.
@@ -24,9 +24,11 @@ import math
 import threading
 import time
 from collections import deque
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import wait as futures_wait
 from dataclasses import dataclass
-from typing import Iterator
+from queue import SimpleQueue
+from typing import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -203,13 +205,44 @@ def _make_runner(s: _Settings):
         pool = ThreadPoolExecutor(max_workers=s.capacity, thread_name_prefix="enrich")
         fifo: deque = deque()
         chunks: deque = deque()
+        waiting: SimpleQueue = SimpleQueue()  # calls that no thread has taken yet
+        threads = 0
         busy = [0]
         lock = threading.Lock()
         failed = False
 
+        def serve() -> None:
+            while (call := waiting.get()) is not None:
+                fut, task = call
+                if failed:
+                    continue
+                try:
+                    fut.set_result(task())
+                except BaseException as exc:
+                    fut.set_exception(exc)
+
+        def add_threads(wait: Callable[[], object]) -> None:
+            """Wait a moment; if calls still lack a thread and this process was mostly idle, start more threads.
+
+            Few threads serve a service that answers at once, so that they do not get in each other's way.
+            """
+            nonlocal threads
+            began, used = time.monotonic(), time.process_time()
+            wait()
+            if not waiting.empty() and time.process_time() - used < (time.monotonic() - began) / 4:
+                more = min(threads, s.capacity - threads)
+                for _ in range(more):
+                    pool.submit(serve)
+                threads += more
+
+        def result(fut: Future) -> dict:
+            while threads < s.capacity and not fut.done():
+                add_threads(lambda: futures_wait([fut], timeout=0.002))
+            return fut.result()
+
         def finish(entry) -> None:
             chunk, idx, fut = entry
-            res = fut.result()
+            res = result(fut)
             if s.on_error == "fail" and res["outcome"] in (FAILED, TIMEOUT):
                 raise CallFailed(f"call {res['outcome']} after {res['attempts']} attempts: {res['error']}")
             chunk.results[idx] = res
@@ -222,7 +255,11 @@ def _make_runner(s: _Settings):
                 arrays.append(pa.array(c.results, type=_CALL_ARROW))
                 yield pa.RecordBatch.from_arrays(arrays, names=list(s.out_names) + ["call"])
 
-        def submit(req: tr.Request):
+        def submit(req: tr.Request) -> Future:
+            nonlocal threads
+            if not threads:
+                threads = 1
+                pool.submit(serve)
             with lock:
                 busy[0] += 1
                 now_busy = busy[0]
@@ -234,7 +271,9 @@ def _make_runner(s: _Settings):
                 finally:
                     with lock:
                         busy[0] -= 1
-            return pool.submit(task)
+            fut: Future = Future()
+            waiting.put((fut, task))
+            return fut
 
         try:
             for batch in batches:
@@ -258,6 +297,8 @@ def _make_runner(s: _Settings):
                         chunk.pending += 1
                     chunk.sealed = True
                     yield from emit()
+                while threads < s.capacity and not waiting.empty():  # the next rows may be long in coming
+                    add_threads(lambda: time.sleep(0.002))
             while fifo:
                 finish(fifo.popleft())
             yield from emit()
@@ -265,6 +306,8 @@ def _make_runner(s: _Settings):
             failed = True
             raise
         finally:
+            for _ in range(threads):
+                waiting.put(None)
             pool.shutdown(wait=not failed, cancel_futures=failed)
             client.close()
 

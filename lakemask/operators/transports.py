@@ -95,24 +95,46 @@ class _HttpClient(Client):
             pool_connections=1, pool_maxsize=max(1, spec.pool_size), pool_block=True, max_retries=0)
         self.session.mount("http://", adapter)
         self.session.mount("https://", adapter)
+        self._last = None  # the latest kind of request: host, URL, what is prepared of it, and settings
+
+    def _prepared(self, url: str, data: bytes | None):
+        """A request ready to be sent, and the session's settings for it.
+
+        Preparing one costs more than the rest of a call, so what requests to one host have in
+        common is prepared once.  Cookies are part of it: with any, each request is prepared anew.
+        """
+        import requests
+
+        kind, last, cookies = ((url or "").split("/", 3)[:3], data is None), self._last, len(self.session.cookies)
+        if last is None or last[0] != kind or cookies:
+            headers = dict(self.spec.headers)
+            if data is not None and self.spec.encoding == "gzip":
+                headers["Content-Encoding"] = "gzip"
+            if data is not None and self.spec.content_type:
+                headers["Content-Type"] = self.spec.content_type
+            common = self.session.prepare_request(requests.Request(self.spec.method, url, headers=headers))
+            last = kind, url, common, self.session.merge_environment_settings(common.url, {}, True, None, None)
+            if not cookies:
+                self._last = last
+        request = last[2].copy()
+        if url != last[1]:
+            request.prepare_url(url, None)
+        if data is not None:
+            request.prepare_body(data, None)
+        return request, last[3]
 
     def send(self, request: Request, timeout: float) -> Response:
-        headers = dict(self.spec.headers)
         data = None
-        method = self.spec.method
-        if method != "GET" and request.body is not None:
+        if self.spec.method != "GET" and request.body is not None:
             data = request.body.encode("utf-8")
             if self.spec.encoding == "gzip":
                 data = gzip.compress(data, compresslevel=9)
-                headers["Content-Encoding"] = "gzip"
-            if self.spec.content_type:
-                headers["Content-Type"] = self.spec.content_type
         clock, deadline = current_clock(), current_deadline()
         left = timeout if deadline is None else (deadline - clock.now()) / 1000.0
         with self.deadlines.until(left):
             # A redirect is an answer like any other: following it would send the document elsewhere.
-            resp = self.session.request(method, request.url, data=data, headers=headers, timeout=(timeout, timeout),
-                                        allow_redirects=False, stream=True)
+            prepared, settings = self._prepared(request.url, data)
+            resp = self.session.send(prepared, timeout=(timeout, timeout), allow_redirects=False, **settings)
             with resp:
                 return Response(resp.status_code, self._content(resp).decode("utf-8", errors="replace"))
 

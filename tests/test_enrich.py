@@ -13,6 +13,7 @@ import tempfile
 import threading
 import time
 
+import pyarrow as pa
 import pytest
 import requests
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from requests.adapters import BaseAdapter
 
 from lakemask.operators import transports as tr
 from lakemask.operators.deadlines import Deadlines
-from lakemask.operators.enrich import Backoff, _call_row, _Settings, enrich
+from lakemask.operators.enrich import _BODY, _SEND, _URL, Backoff, _call_row, _make_runner, _Settings, enrich
 
 
 def tok(s: str) -> str:
@@ -324,6 +325,42 @@ def test_a_dripping_answer_ends_at_the_deadline(monkeypatch, answer, ends):
     assert row["outcome"] == ends and took < 1.1 and (ends == "ok" or took >= 0.79 and row["response"] is None)
 
 
+def test_many_slow_calls_run_side_by_side_also_while_no_further_rows_come():
+    """Forty calls of 0.2 s each would take 8 s one by one."""
+    def slow(resource, request, timeout):
+        time.sleep(0.2)
+        return "x"
+
+    settings = _Settings(transport=tr.FunctionTransport(call=slow), method="POST", capacity=50, connect_timeout_s=5,
+                         deadline_s=10, retry=Backoff(), accept_any_status=False, on_error="quarantine", virtual_clock=False,
+                         context_cols=(), out_names=(), chunk_rows=10)
+    batch = pa.RecordBatch.from_pydict({_BODY: ["a"] * 40, _URL: [""] * 40, _SEND: [True] * 40})
+    pause = []
+
+    def batches():
+        yield batch
+        time.sleep(0.5)
+        pause.append(time.monotonic())
+
+    assert sum(b.num_rows for b in _make_runner(settings)(batches())) == 40
+    assert time.monotonic() - pause[0] < 1
+
+
+def test_instant_answers_are_served_by_few_threads():
+    names = set()
+
+    def instant(resource, request, timeout):
+        names.add(threading.get_ident())
+        return "x"
+
+    settings = _Settings(transport=tr.FunctionTransport(call=instant), method="POST", capacity=100, connect_timeout_s=5,
+                         deadline_s=10, retry=Backoff(), accept_any_status=False, on_error="quarantine", virtual_clock=False,
+                         context_cols=(), out_names=(), chunk_rows=1000)
+    batch = pa.RecordBatch.from_pydict({_BODY: ["a"] * 5000, _URL: [""] * 5000, _SEND: [True] * 5000})
+    assert sum(b.num_rows for b in _make_runner(settings)(iter([batch]))) == 5000
+    assert len(names) <= 50
+
+
 def test_calls_that_are_over_leave_no_deadline_behind():
     watch = Deadlines()
     for _ in range(1000):
@@ -331,3 +368,30 @@ def test_calls_that_are_over_leave_no_deadline_behind():
             assert len(watch._calls) == 1
     assert not watch._calls
     watch.close()
+
+
+def test_requests_prepared_once_keep_their_own_url_body_and_cookies():
+    class Echo(BaseAdapter):
+        def send(self, request, **kw):
+            r = requests.Response()
+            r.status_code, r.request, r.url = 200, request, request.url
+            body = (request.body or b"").decode()
+            r._content = "|".join([request.url, body, request.headers.get("Content-Length", "-"),
+                                   request.headers.get("Content-Type", "-"), request.headers.get("Cookie", "-")]).encode()
+            return r
+
+        def close(self):
+            pass
+
+    client = tr.post_json(adapter_factory=Echo).open()
+    common = client._prepared("http://a.invalid/x", b"1")[0]
+    assert client._last is not None and common.body == b"1"
+    sent = [client.send(tr.Request(url, body), 5).text for url, body in
+            (("http://a.invalid/x", "é"), ("http://a.invalid/y z", "abc"), ("http://b.invalid/", "12"), ("http://b.invalid/", None))]
+    assert sent == ["http://a.invalid/x|é|2|application/json|-", "http://a.invalid/y%20z|abc|3|application/json|-",
+                    "http://b.invalid/|12|2|application/json|-", "http://b.invalid/||0|-|-"]
+    client.session.cookies.set("node", "7")
+    assert client.send(tr.Request("http://b.invalid/", "1"), 5).text.endswith("|node=7")
+    client.session.cookies.clear()
+    assert client.send(tr.Request("http://b.invalid/", "1"), 5).text.endswith("|-")
+    client.close()
