@@ -72,6 +72,18 @@ def _number_runs(batches):
             names=["path", "_block", "_local", "line"])
 
 
+def _pack_small_files(spark: SparkSession) -> None:
+    """Let a task list and read many small files, unless the session has settings of its own.
+
+    By default Spark lists each file of a micro-batch in a task of its own and counts 4 MB for opening a
+    file, so landing files of a few KB would mean more work for tasks than for lines.
+    """
+    for name, value in (("sources.parallelPartitionDiscovery.parallelism", 4 * spark.sparkContext.defaultParallelism),
+                        ("files.openCostInBytes", 256 * 1024)):
+        if spark.conf.get(f"spark.sql.{name}", None) is None:
+            spark.conf.set(f"spark.sql.{name}", str(value))
+
+
 def _least_split(spark: SparkSession) -> int:
     """Files of at most this many bytes are never cut into splits."""
     sizes = [spark.conf.get(f"spark.sql.files.{name}") for name in ("openCostInBytes", "maxPartitionBytes")]
@@ -93,6 +105,7 @@ def read_lines(spark: SparkSession, root: str, line_numbers: bool = True) -> Dat
     if line_numbers and spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
         # Both scans must cut files alike, also when executors come or go between them.
         spark.conf.set("spark.sql.files.minPartitionNum", str(spark.sparkContext.defaultParallelism))
+    _pack_small_files(spark)
     raw = _reader(spark, False).text(root)
     df = raw.select(_relative(spark, F.col("_metadata.file_path"), root).alias("path"),
                     F.col("_metadata.file_block_start").alias("_block"),
@@ -120,18 +133,6 @@ def batch_bytes(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism * 256 * 1024 * 1024
 
 
-def _pack_small_files(spark: SparkSession) -> None:
-    """Let a task list and read many small files, unless the session has settings of its own.
-
-    By default Spark lists each file of a micro-batch in a task of its own and counts 4 MB for opening
-    a file, so landing files of a few KB would mean more work for tasks than for lines.
-    """
-    for name, value in (("sources.parallelPartitionDiscovery.parallelism", 4 * spark.sparkContext.defaultParallelism),
-                        ("files.openCostInBytes", 256 * 1024)):
-        if spark.conf.get(f"spark.sql.{name}", None) is None:
-            spark.conf.set(f"spark.sql.{name}", str(value))
-
-
 def stream_lines(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
                  max_file_age: str = "36500d", max_bytes_per_trigger: int | None = None) -> DataFrame:
     """The landing folder as a stream of ``path``, ``line``: each new file is read once.
