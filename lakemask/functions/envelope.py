@@ -49,7 +49,9 @@ VARIANT_COL = "_envelope"
 # (fractions, exponents, very long integers, minus zero); null for nearly all lines.
 EXACT_COL = "_exact"
 _KEY = r'("(?:' + "|".join(dict.fromkeys(PAYLOAD_TEXT_FIELDS + SOURCE_TEXT_FIELDS)) + r')"\s*:\s*)'
-_CHANGED_NUMBER = _KEY + r"(?:-0\s*[,}]|-?\d{19}|-?\d+[.eE])"
+_CHANGED = r"(?:-0\s*[,}]|-?\d{19}|-?\d+[.eE])"
+_CHANGED_NUMBER = _KEY + _CHANGED
+_ANY_CHANGED = r":\s*" + _CHANGED  # found much faster, and missing in most lines
 _NUMBER = _KEY + r"(-?\d[\d.eE+-]*)"
 
 
@@ -99,7 +101,8 @@ def clean_line(line: Column) -> Column:
 
 
 def _keys(v: Column, path: str) -> Column:
-    return F.map_keys(_vget(v, path, "map<string,variant>"))
+    # Only the keys are wanted: as variants the values would all be copied, as arrays most are null at once.
+    return F.map_keys(_vget(v, path, "map<string,array<boolean>>"))
 
 
 def _extra(keys: Column, allowed: tuple[str, ...]) -> Column:
@@ -171,7 +174,8 @@ def validate(df: DataFrame, line_col: str = "line") -> DataFrame:
     # a plain projection would inline the parse into every reference to the variant
     # (dozens per line).  Each line is parsed once and each key list built once.
     v = F.col(VARIANT_COL)
-    exact = F.when(cleaned.rlike(_CHANGED_NUMBER), F.try_parse_json(F.regexp_replace(cleaned, _NUMBER, '$1"$2"')))
+    exact = F.when(cleaned.rlike(_ANY_CHANGED) & cleaned.rlike(_CHANGED_NUMBER),
+                   F.try_parse_json(F.regexp_replace(cleaned, _NUMBER, '$1"$2"')))
     parsed = df.select("*", F.inline(F.array(F.struct(F.try_parse_json(cleaned).alias(VARIANT_COL), exact.alias(EXACT_COL)))))
     keyed = parsed.select("*", F.inline(F.array(F.struct(
         _keys(v, "$").alias(_TOP_KEYS), _keys(v, "$.payload").alias(_PAYLOAD_KEYS),

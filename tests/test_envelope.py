@@ -93,6 +93,14 @@ def test_reasons_match_rules_on_tables(spark, data_root, folder):
     assert mismatches == []
 
 
+def test_keys_are_listed_without_copying_values(spark):
+    keys = envelope._keys(F.col("v"), "$")
+    line = '{"a": 1, "b": [1, "x", {}], "c": {"d": 2}, "e": null, "f": "true"}'
+    parsed = spark.createDataFrame([(line,)], "line string").select(F.try_parse_json("line").alias("v"))
+    assert sorted(parsed.select(keys).first()[0]) == ["a", "b", "c", "e", "f"]
+    assert "variant>" not in str(keys)
+
+
 def test_binding_coercions(spark):
     flat = {r.line_no: r for r in envelope.flatten(envelope.accepted(_lines(spark, ODD_ROWS))).collect()}
     assert flat[1].snapshot is True and flat[1].ord == 1 and flat[1].source_ts_ms == 1772323258567
