@@ -158,9 +158,13 @@ class WordVocabulary:
 
 
 class Encoder:
-    """Encodes texts by the transducer, by remembered words, and by merging the rest."""
+    """Encodes texts by the transducer, by remembered words, and by merging the rest.
 
-    def __init__(self, vocabulary: str, lexicon: str):
+    Without ``decodes`` it keeps and returns no decoded texts, which take more memory than the ids.
+    """
+
+    def __init__(self, vocabulary: str, lexicon: str, decodes: bool = True):
+        self.decodes = decodes
         self.vocabulary = WordVocabulary(vocabulary)
         self.lexicon = Transducer(lexicon)
         self.forget()
@@ -187,9 +191,10 @@ class Encoder:
         for chunk, found in new.items():
             made = ids[found[0]] if len(found) == 1 else [i for word in found for i in ids[word]]
             self.ids[chunk] = struct.pack(f"<{len(made)}I", *made)
-            self.decoded[chunk] = self.decode(made)
+            if self.decodes:
+                self.decoded[chunk] = self.decode(made)
 
-    def encode(self, texts: Iterable[str | None]) -> Iterator[tuple[bytes, str]]:
+    def encode(self, texts: Iterable[str | None]) -> Iterator[tuple[bytes, str | None]]:
         """Ids of each text, as 32-bit integers, and what they decode to.
 
         Texts are taken in blocks, so that one look-up serves many words.
@@ -206,20 +211,21 @@ class Encoder:
                 block, size = [], 0
         yield from self._encode_block(block)
 
-    def _encode_block(self, block: list[list[list[str]]]) -> Iterator[tuple[bytes, str]]:
+    def _encode_block(self, block: list[list[list[str]]]) -> Iterator[tuple[bytes, str | None]]:
         self.learn(set().union(*(chunks for parts in block for chunks in parts)))
         for parts in block:
             # All tokens are joined by spaces, those of one chunk like those of two.
             chunks = parts[0] if len(parts) == 1 else [chunk for part in parts for chunk in part]
-            yield b"".join(map(self.ids.__getitem__, chunks)), " ".join(map(self.decoded.__getitem__, chunks))
+            decoded = " ".join(map(self.decoded.__getitem__, chunks)) if self.decodes else None
+            yield b"".join(map(self.ids.__getitem__, chunks)), decoded
 
     def decode(self, ids: list[int]) -> str:
         return " ".join(map(self.vocabulary.spelling.__getitem__, ids))
 
 
 @functools.lru_cache(maxsize=2)
-def _encoder(vocabulary: str, lexicon: str) -> Encoder:
-    return Encoder(vocabulary, SparkFiles.get(lexicon))
+def _encoder(vocabulary: str, lexicon: str, decodes: bool = True) -> Encoder:
+    return Encoder(vocabulary, SparkFiles.get(lexicon), decodes)
 
 
 def frequent_words(docs: DataFrame, text: str = "text", size: int = 65_536) -> DataFrame:
@@ -260,7 +266,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", lexicon_size: i
     @F.pandas_udf("array<int>")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([np.frombuffer(x, "<i4") for x, _ in _encoder(vocabulary, lexicon).encode(texts)],
+            yield pd.Series([np.frombuffer(x, "<i4") for x, _ in _encoder(vocabulary, lexicon, False).encode(texts)],
                             dtype=object)
 
     return ids(text)

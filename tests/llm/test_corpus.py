@@ -256,6 +256,15 @@ def test_plain_characters_are_normalised_as_the_library_does(tmp_path):
     assert [np.frombuffer(ids, "<u4").tolist() for ids, _ in encoder.encode(samples)] == [e.ids for e in want]
 
 
+def test_encoder_keeps_decoded_texts_only_where_they_are_wanted(tmp_path):
+    path, lexicon = text.tokenizer_path("word_bpe_49k.json"), str(tmp_path / "none.npy")
+    transducer.compile_lexicon({}, lexicon)
+    samples = ["Some plain words, and more words.", "", None]
+    both, ids_only = word_bpe.Encoder(path, lexicon), word_bpe.Encoder(path, lexicon, decodes=False)
+    assert list(ids_only.encode(samples)) == [(ids, None) for ids, _ in both.encode(samples)]
+    assert "plain" in both.decoded and "plain" not in ids_only.decoded
+
+
 def test_transducer_shares_states(tmp_path):
     entries = {b"tap": [1], b"taps": [2, 3], b"top": [4], b"tops": [], b"": [9]}
     assert len(transducer.minimal_automaton(sorted(entries))) == 6  # ends, s, p, a or o, t, start
