@@ -10,6 +10,8 @@ the line is never parsed twice.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,6 +45,8 @@ REASONS = (BLANK_LINE, MALFORMED_JSON, UNKNOWN_FIELD, MISSING_PAYLOAD, MISSING_S
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 _LONG_MIN, _LONG_MAX = -(2**63), 2**63 - 1
 _NUM = "decimal(38,6)"
+# Whole numbers that are sure to fit, so that they need no decimal.
+_SHORT = {"int": r"^-?[0-9]{1,9}\z", "bigint": r"^-?[0-9]{1,18}\z"}
 
 VARIANT_COL = "_envelope"
 # The same line with the numbers of text fields in quotes, where a variant would change their text
@@ -89,11 +93,6 @@ def _whole(text: Column) -> Column:
     return plain.try_cast(_NUM)
 
 
-def _number(v: Column, path: str) -> Column:
-    """A JSON number or numeric text, cut toward zero; null when absent, null or not numeric."""
-    return _whole(_vget(v, path, "string"))
-
-
 def clean_line(line: Column) -> Column:
     """Drop one leading UTF-8 byte-order mark and one trailing carriage return."""
     no_bom = F.when(line.startswith("\ufeff"), line.substr(F.lit(2), F.length(line))).otherwise(line)
@@ -122,70 +121,75 @@ def unknown_keys(v: Column) -> Column:
     )
 
 
+_TOP_KEYS, _PAYLOAD_KEYS, _SOURCE_KEYS, _OBJECTS = "_top_keys", "_payload_keys", "_source_keys", "_payload_objects"
+# All fields that are bound as text or numbers, read as text in one pass over their object.
+PAYLOAD_COL, SOURCE_COL = "_payload_texts", "_source_texts"
+_PAYLOAD_FIELDS = (*PAYLOAD_TEXT_FIELDS, "ts_ms")
+_SOURCE_FIELDS = (*SOURCE_TEXT_FIELDS, "ord", "ts_ms", "snapshot")
+
+
+def _fields(v: Column, path: str, names: tuple[str, ...], typ: str = "string") -> Column:
+    """The fields ``names`` of the object at ``path``; each is null where it has another type."""
+    return _vget(v, path, "struct<" + ",".join(f"{name}:{typ}" for name in names) + ">")
+
+
 def _bad_type(v: Column) -> Column:
-    checks = [~_is_object(v, "$.payload"), ~_is_object(v, "$.payload.source")]
-    checks += [_is_container(v, f"$.payload.{f}") for f in PAYLOAD_TEXT_FIELDS]
-    checks += [_is_container(v, f"$.payload.source.{f}") for f in SOURCE_TEXT_FIELDS]
+    payload, source = F.col(PAYLOAD_COL), F.col(SOURCE_COL)
+    # Arrays and objects read as text begin with a bracket, but so may text; then each field is looked at.
+    brackets = F.concat_ws("\n", *[source[f] for f in SOURCE_TEXT_FIELDS]).rlike(r"(?m)^[\[{]")
+    containers = functools.reduce(Column.__or__, [_is_container(v, f"$.payload.source.{f}") for f in SOURCE_TEXT_FIELDS])
+    arrays = functools.reduce(Column.__or__, [_vget(v, f"$.payload.{f}", "array<variant>").isNotNull() for f in PAYLOAD_TEXT_FIELDS])
+    checks = [payload.isNull(), source.isNull(), F.coalesce(*[F.col(_OBJECTS)[f] for f in PAYLOAD_TEXT_FIELDS]).isNotNull(),
+              F.when(F.concat_ws("\n", *[payload[f].substr(1, 1) for f in PAYLOAD_TEXT_FIELDS]).contains("["), arrays),
+              F.when(brackets, containers)]
     # A marker given as an object or array has JSON text, which is never an allowed marker.
-    snap = _text_or_json(v, "$.payload.source.snapshot")
+    snap = source["snapshot"]
     checks.append(snap.isNotNull() & ~snap.isin(*SNAPSHOT_TRUE, *SNAPSHOT_FALSE))
-    for path, lo, hi in (("$.payload.source.ord", _INT_MIN, _INT_MAX),
-                         ("$.payload.ts_ms", _LONG_MIN, _LONG_MAX),
-                         ("$.payload.source.ts_ms", _LONG_MIN, _LONG_MAX)):
-        text = _text_or_json(v, path)
+    for text, typ, lo, hi in ((source["ord"], "int", _INT_MIN, _INT_MAX), (payload["ts_ms"], "bigint", _LONG_MIN, _LONG_MAX),
+                              (source["ts_ms"], "bigint", _LONG_MIN, _LONG_MAX)):
         n = _whole(text).cast("decimal(38,0)")
-        checks.append(text.isNotNull()
-                      & (n.isNull() | (n < F.lit(lo).cast("decimal(38,0)")) | (n > F.lit(hi).cast("decimal(38,0)"))))
-    out = checks[0]
-    for c in checks[1:]:
-        out = out | F.coalesce(c, F.lit(False))
-    return F.coalesce(out, F.lit(False))
+        outside = n.isNull() | (n < F.lit(lo).cast("decimal(38,0)")) | (n > F.lit(hi).cast("decimal(38,0)"))
+        checks.append(text.isNotNull() & ~text.rlike(_SHORT[typ]) & outside)
+    return functools.reduce(Column.__or__, [F.coalesce(c, F.lit(False)) for c in checks])
 
 
-_TOP_KEYS, _PAYLOAD_KEYS, _SOURCE_KEYS = "_top_keys", "_payload_keys", "_source_keys"
-
-
-def reason(line: Column, v: Column, top_keys: Column | None = None, payload_keys: Column | None = None,
-           source_keys: Column | None = None) -> Column:
+def _reason(line: Column, v: Column) -> Column:
     """The first reason the line cannot be bound to the envelope type, or null."""
-    top_keys = top_keys if top_keys is not None else _keys(v, "$")
-    payload_keys = payload_keys if payload_keys is not None else _keys(v, "$.payload")
-    source_keys = source_keys if source_keys is not None else _keys(v, "$.payload.source")
-    unknown = ((F.size(_extra(top_keys, ENVELOPE_KEYS)) > 0) | (F.size(_extra(payload_keys, PAYLOAD_KEYS)) > 0)
-               | (F.size(_extra(source_keys, SOURCE_KEYS)) > 0))
+    unknown = functools.reduce(Column.__or__, [
+        F.size(_extra(F.col(keys), allowed)) > 0
+        for keys, allowed in ((_TOP_KEYS, ENVELOPE_KEYS), (_PAYLOAD_KEYS, PAYLOAD_KEYS), (_SOURCE_KEYS, SOURCE_KEYS))])
     return (
         F.when(line.rlike(r"^\s*$"), F.lit(BLANK_LINE))
-        .when(top_keys.isNull(), F.lit(MALFORMED_JSON))
+        .when(F.col(_TOP_KEYS).isNull(), F.lit(MALFORMED_JSON))
         .when(unknown, F.lit(UNKNOWN_FIELD))
-        .when(~_present(v, "$.payload"), F.lit(MISSING_PAYLOAD))
-        .when(~_present(v, "$.payload.source"), F.lit(MISSING_SOURCE))
+        .when(F.col(PAYLOAD_COL).isNull() & ~_present(v, "$.payload"), F.lit(MISSING_PAYLOAD))
+        .when(F.col(SOURCE_COL).isNull() & ~_present(v, "$.payload.source"), F.lit(MISSING_SOURCE))
         .when(_bad_type(v), F.lit(BAD_TYPE))
     )
 
 
 def validate(df: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``reason`` (null for lines that bind) and the parsed variant ``_envelope``.
+    """Add ``reason`` (null for lines that bind), the parsed variant ``_envelope`` and what ``bind`` needs.
 
     No row is dropped: callers split on ``reason`` and either quarantine or fail.
     """
     cleaned = clean_line(F.col(line_col))
-    # The parse and the key lists are produced by one-element generators: filters on
+    # The parse, the key lists and the fields are produced by one-element generators: filters on
     # ``reason`` are never pushed below a generator's output, whereas pushing them below
     # a plain projection would inline the parse into every reference to the variant
-    # (dozens per line).  Each line is parsed once and each key list built once.
+    # (dozens per line).  Each line is parsed once and each object is gone through few times.
     v = F.col(VARIANT_COL)
     exact = F.when(cleaned.rlike(_ANY_CHANGED) & cleaned.rlike(_CHANGED_NUMBER),
                    F.try_parse_json(F.regexp_replace(cleaned, _NUMBER, '$1"$2"')))
     parsed = df.select("*", F.inline(F.array(F.struct(F.try_parse_json(cleaned).alias(VARIANT_COL), exact.alias(EXACT_COL)))))
-    keyed = parsed.select("*", F.inline(F.array(F.struct(
+    texts = F.coalesce(F.col(EXACT_COL), v)
+    read = parsed.select("*", F.inline(F.array(F.struct(
         _keys(v, "$").alias(_TOP_KEYS), _keys(v, "$.payload").alias(_PAYLOAD_KEYS),
-        _keys(v, "$.payload.source").alias(_SOURCE_KEYS)))))
-    out = keyed.withColumn("reason", reason(cleaned, v, F.col(_TOP_KEYS), F.col(_PAYLOAD_KEYS), F.col(_SOURCE_KEYS)))
-    return out.drop(_TOP_KEYS, _PAYLOAD_KEYS, _SOURCE_KEYS)
-
-
-def _text(v: Column, path: str) -> Column:
-    return F.coalesce(_vget(F.col(EXACT_COL), path, "string"), _vget(v, path, "string"))
+        _keys(v, "$.payload.source").alias(_SOURCE_KEYS),
+        _fields(v, "$.payload", PAYLOAD_TEXT_FIELDS, _PROBE).alias(_OBJECTS),
+        _fields(texts, "$.payload", _PAYLOAD_FIELDS).alias(PAYLOAD_COL),
+        _fields(texts, "$.payload.source", _SOURCE_FIELDS).alias(SOURCE_COL)))))
+    return read.withColumn("reason", _reason(cleaned, v)).drop(_TOP_KEYS, _PAYLOAD_KEYS, _SOURCE_KEYS, _OBJECTS, EXACT_COL)
 
 
 def _json_or_null(v: Column, path: str) -> Column:
@@ -198,15 +202,19 @@ def _variant_or_null(v: Column, path: str) -> Column:
     return F.when(sub.isNotNull() & ~F.is_variant_null(sub), sub)
 
 
+def _integer(text: Column, typ: str) -> Column:
+    number = F.when(text.rlike(_SHORT[typ]), text.try_cast(typ)).otherwise(_whole(text).try_cast(typ))
+    return F.coalesce(number, F.lit(0).cast(typ))
+
+
 def integer(v: Column, path: str, typ: str) -> Column:
     """Integers: absent or null give 0, numeric text is accepted, fractions cut toward zero."""
-    return F.coalesce(_number(v, path).try_cast(typ), F.lit(0).cast(typ))
+    return _integer(_vget(v, path, "string"), typ)
 
 
-def _snapshot(v: Column) -> Column:
-    s = _vget(v, "$.payload.source.snapshot", "string")
-    return (F.when(s.isin(*SNAPSHOT_TRUE), F.lit(True))
-             .when(s.isin(*SNAPSHOT_FALSE), F.lit(False)))
+def _snapshot(marker: Column) -> Column:
+    return (F.when(marker.isin(*SNAPSHOT_TRUE), F.lit(True))
+             .when(marker.isin(*SNAPSHOT_FALSE), F.lit(False)))
 
 
 SOURCE_STRUCT = T.StructType([
@@ -227,32 +235,23 @@ PAYLOAD_STRUCT = T.StructType([
 ])
 
 
-def source_struct(v: Column) -> Column:
-    p = "$.payload.source"
-    fields = []
-    for f in SOURCE_STRUCT.fields:
-        if f.name == "ord":
-            c = integer(v, f"{p}.ord", "int")
-        elif f.name == "ts_ms":
-            c = integer(v, f"{p}.ts_ms", "bigint")
-        elif f.name == "snapshot":
-            c = _snapshot(v)
-        else:
-            c = _text(v, f"{p}.{f.name}")
-        fields.append(c.alias(f.name))
-    return F.struct(*fields)
+def source_struct() -> Column:
+    source = F.col(SOURCE_COL)
+    bound = {"ord": _integer(source["ord"], "int"), "ts_ms": _integer(source["ts_ms"], "bigint"),
+             "snapshot": _snapshot(source["snapshot"])}
+    return F.struct(*[bound.get(f.name, source[f.name]).alias(f.name) for f in SOURCE_STRUCT.fields])
 
 
 def payload_struct(v: Column) -> Column:
-    p = "$.payload"
+    p, payload = "$.payload", F.col(PAYLOAD_COL)
     return F.struct(
-        _text(v, f"{p}.patch").alias("patch"),
-        _text(v, f"{p}.filter").alias("filter"),
-        _text(v, f"{p}.op").alias("op"),
+        payload["patch"].alias("patch"),
+        payload["filter"].alias("filter"),
+        payload["op"].alias("op"),
         _variant_or_null(v, f"{p}.updateDescription").alias("updateDescription"),
-        _text(v, f"{p}.after").alias("after"),
-        source_struct(v).alias("source"),
-        integer(v, f"{p}.ts_ms", "bigint").alias("ts_ms"),
+        payload["after"].alias("after"),
+        source_struct().alias("source"),
+        _integer(payload["ts_ms"], "bigint").alias("ts_ms"),
         _variant_or_null(v, f"{p}.transaction").alias("transaction"),
     )
 
@@ -267,7 +266,7 @@ def bind(df: DataFrame) -> DataFrame:
     v = F.col(VARIANT_COL)
     return (df.withColumn("schema", _variant_or_null(v, "$.schema"))
               .withColumn("payload", payload_struct(v))
-              .drop(VARIANT_COL, EXACT_COL))
+              .drop(VARIANT_COL, PAYLOAD_COL, SOURCE_COL))
 
 
 PARSED_COLUMNS = (

@@ -101,6 +101,23 @@ def test_keys_are_listed_without_copying_values(spark):
     assert "variant>" not in str(keys)
 
 
+def test_fields_of_an_object_are_read_together(spark):
+    shown = spark.conf.get("spark.sql.debug.maxToStringFields")
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        plan = envelope.accepted(_lines(spark, [GOOD]))._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.debug.maxToStringFields", shown)
+    assert 0 < plan.count("variant_get(") < 60  # one for each field and each check would be twice as many
+
+
+def test_whole_numbers_beyond_their_type_are_rejected(spark):
+    rows = [_variant(lambda o: o["payload"]["source"].update(ord=n)) for n in (2**31 - 1, 2**31, -2**31, -2**31 - 1, 10**17)]
+    rows += [_variant(lambda o: o["payload"].update(ts_ms=n)) for n in (2**63 - 1, 2**63, 10**17)]
+    got = {r.line_no: r.reason for r in envelope.validate(_lines(spark, rows)).collect()}
+    assert [got[i + 1] for i in range(8)] == [None, "bad_type", None, "bad_type", "bad_type", None, "bad_type", None]
+
+
 def test_binding_coercions(spark):
     flat = {r.line_no: r for r in envelope.flatten(envelope.accepted(_lines(spark, ODD_ROWS))).collect()}
     assert flat[1].snapshot is True and flat[1].ord == 1 and flat[1].source_ts_ms == 1772323258567
