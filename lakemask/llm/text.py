@@ -71,3 +71,9 @@ def library_tokenizer(path: str):
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return tokenizer
+
+
+def release_tokenizers() -> None:
+    """Forget the tokenizers that this process has loaded; they are loaded again when they are needed."""
+    for loaded in (rank_encoding, piece_model, library_tokenizer):
+        loaded.cache_clear()

@@ -24,7 +24,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakemask.llm.text import library_tokenizer, staged, table, tokenizer_path
+from lakemask.llm.text import library_tokenizer, release_tokenizers, staged, table, tokenizer_path
 from lakemask.llm.transducer import Transducer, compile_lexicon
 
 MEMORY = 500_000  # words whose ids a task remembers before it starts anew
@@ -223,9 +223,20 @@ class Encoder:
         return " ".join(map(self.vocabulary.spelling.__getitem__, ids))
 
 
-@functools.lru_cache(maxsize=2)
+_latest: dict[tuple, Encoder] = {}
+
+
 def _encoder(vocabulary: str, lexicon: str, decodes: bool = True) -> Encoder:
-    return Encoder(vocabulary, SparkFiles.get(lexicon), decodes)
+    """The encoder of this process, which keeps only the latest.
+
+    Processes outlive their job, so what earlier jobs loaded for their texts goes before a new one is made.
+    """
+    key = vocabulary, lexicon, decodes
+    if key not in _latest:
+        _latest.clear()
+        release_tokenizers()
+        _latest[key] = Encoder(vocabulary, SparkFiles.get(lexicon), decodes)
+    return _latest[key]
 
 
 def frequent_words(docs: DataFrame, text: str = "text", size: int = 65_536) -> DataFrame:
@@ -265,9 +276,9 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", lexicon_size: i
 
     @F.pandas_udf("array<int>")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        encoder = _encoder(vocabulary, lexicon, False)
         for texts in batches:
-            yield pd.Series([np.frombuffer(x, "<i4") for x, _ in _encoder(vocabulary, lexicon, False).encode(texts)],
-                            dtype=object)
+            yield pd.Series([np.frombuffer(x, "<i4") for x, _ in encoder.encode(texts)], dtype=object)
 
     return ids(text)
 

@@ -440,3 +440,21 @@ def test_toxicity_tolerates_inserted_characters():
     probe = ["you grobnak", "you g.r.o.b.n.a.k", "you grob-nnak", "g r o b n a k", _prose(5000, 80), "", None]
     worst = np.array(list(toxicity.worst_of(probe, model, {})))
     assert (model.probability(worst) >= 0.5).tolist() == [True] * 4 + [False] * 3
+
+
+def test_a_process_keeps_only_its_latest_encoder(tmp_path, monkeypatch):
+    import weakref
+
+    from lakemask.llm import text, word_bpe
+    from lakemask.llm.transducer import compile_lexicon
+
+    monkeypatch.setattr(word_bpe.SparkFiles, "get", lambda name: str(tmp_path / name))
+    path = text.tokenizer_path("word_bpe_49k.json")
+    for name in ("one.npy", "two.npy"):
+        compile_lexicon({b"word": word_bpe.WordVocabulary(path).merge(b"word")}, str(tmp_path / name))
+    text.rank_encoding(text.tokenizer_path("byte_bpe_50k.tiktoken"))
+    first = weakref.ref(word_bpe._encoder(path, "one.npy"))
+    assert first() is word_bpe._encoder(path, "one.npy")
+    assert text.rank_encoding.cache_info().currsize == 0
+    ids = [x for x, _ in word_bpe._encoder(path, "two.npy").encode(["word"])]
+    assert first() is None and len(ids[0]) == 4 * len(word_bpe.WordVocabulary(path).merge(b"word"))
