@@ -24,11 +24,12 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakemask.llm.text import library_tokenizer, release_tokenizers, staged, table, tokenizer_path
+from lakemask.llm.text import release_tokenizers, staged, table, tokenizer_path
 from lakemask.llm.transducer import Transducer, compile_lexicon
 
-MEMORY = 500_000  # words whose ids a task remembers before it starts anew
-BLOCK = 1_000_000  # characters of the texts that are looked up together
+MEMORY = 200_000  # words whose ids a task remembers before it starts anew
+BLOCK = 500_000  # characters of the texts that are looked up together
+PART = 4_000_000  # bytes of ids that a task hands over together
 # Characters that Unicode composition leaves alone, whose lower case depends on no neighbour,
 # and that are white space for ``str.split`` just where they are for the vocabulary.
 _PLAIN = re.compile(r"[\x00-\x1b\x20-\u02ff\u2010-\u2027\u2030-\u205e]*")
@@ -46,6 +47,9 @@ class WordVocabulary:
     """Merge rules and tokens of a ``.json`` file with byte-level words and a mark at their end."""
 
     def __init__(self, path: str):
+        import regex
+        from tokenizers import Tokenizer
+
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         model = spec["model"]
@@ -60,12 +64,12 @@ class WordVocabulary:
         keys = np.array([a << 32 | b for a, b, _ in named], np.int64)
         self.by_key = np.argsort(keys)
         self.keys = keys[self.by_key]
-        self.library = library_tokenizer(path)
+        # Texts are only normalised by the library, which needs no tokens for it.
+        bare = spec | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": [], "post_processor": None}
+        self.normalizer = Tokenizer.from_str(json.dumps(bare)).normalizer
         self.specials = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special = re.compile("(" + "|".join(map(re.escape, sorted(self.specials, key=len, reverse=True))) + ")"
                                   if self.specials else r"(?!)")
-        import regex
-
         self.pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         # The library joins tokens by spaces where the file names no decoder.
         self.spelling = {i: token for token, i in vocab.items()} | {i: token for token, i in self.specials.items()}
@@ -154,7 +158,7 @@ class WordVocabulary:
         """Normalised runs without white space; no token reaches beyond one."""
         if _PLAIN.fullmatch(text):
             return text.lower().split()
-        return self.pieces(self.library.normalizer.normalize_str(text))
+        return self.pieces(self.normalizer.normalize_str(text))
 
 
 class Encoder:
@@ -267,6 +271,19 @@ def ship_lexicon(docs: DataFrame, vocabulary: str, text: str = "text", size: int
     return name
 
 
+def _parts(encoded: Iterable[tuple[bytes, str | None]]) -> Iterator[pd.Series]:
+    """Arrays of ids in series of about ``PART`` bytes, so that long texts do not add up in memory."""
+    part, size = [], 0
+    for ids, _ in encoded:
+        part.append(np.frombuffer(ids, "<i4"))
+        size += len(ids)
+        if size > PART:
+            yield pd.Series(part, dtype=object)
+            part, size = [], 0
+    if part:
+        yield pd.Series(part, dtype=object)
+
+
 def encode(docs: DataFrame, vocabulary: str, text: str = "text", lexicon_size: int = 65_536) -> Column:
     """Column of token ids of each whole text; null and empty texts have none.
 
@@ -278,7 +295,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", lexicon_size: i
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = _encoder(vocabulary, lexicon, False)
         for texts in batches:
-            yield pd.Series([np.frombuffer(x, "<i4") for x, _ in encoder.encode(texts)], dtype=object)
+            yield from _parts(encoder.encode(texts))
 
     return ids(text)
 

@@ -458,3 +458,13 @@ def test_a_process_keeps_only_its_latest_encoder(tmp_path, monkeypatch):
     assert text.rank_encoding.cache_info().currsize == 0
     ids = [x for x, _ in word_bpe._encoder(path, "two.npy").encode(["word"])]
     assert first() is None and len(ids[0]) == 4 * len(word_bpe.WordVocabulary(path).merge(b"word"))
+
+
+def test_encoder_hands_over_long_texts_in_parts(tmp_path):
+    path, lexicon = text.tokenizer_path("word_bpe_49k.json"), str(tmp_path / "none.npy")
+    transducer.compile_lexicon({}, lexicon)
+    encoder = word_bpe.Encoder(path, lexicon, decodes=False)
+    parts = list(word_bpe._parts(encoder.encode(["word " * 600_000] * 4 + [None, "word"])))
+    sizes = [len(ids) for part in parts for ids in part]
+    assert sizes == [600_000 * sizes[5]] * 4 + [0, sizes[5]]
+    assert len(parts) > 1 and all(sum(ids.nbytes for ids in part[:-1]) <= word_bpe.PART for part in parts)
