@@ -24,8 +24,7 @@ import math
 import threading
 import time
 from collections import deque
-from concurrent.futures import Future, ThreadPoolExecutor
-from concurrent.futures import wait as futures_wait
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from queue import SimpleQueue
 from typing import Callable, Iterator
@@ -199,6 +198,16 @@ class _Chunk:
         self.sealed = False
 
 
+class _Call:
+    """One row's call: what to send, and, once it is over, how it went."""
+    __slots__ = ("request", "admitted_at", "in_flight", "result", "error", "over")
+
+    def __init__(self, request: tr.Request, admitted_at: float, in_flight: int):
+        self.request, self.admitted_at, self.in_flight = request, admitted_at, in_flight
+        self.result = self.error = None
+        self.over = False
+
+
 def _make_runner(s: _Settings):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         client = s.transport.open()
@@ -209,17 +218,23 @@ def _make_runner(s: _Settings):
         threads = 0
         busy = [0]
         lock = threading.Lock()
+        awaited: list = [None]  # the call whose end is waited for; only that one wakes this thread
+        ended = threading.Event()
         failed = False
 
         def serve() -> None:
             while (call := waiting.get()) is not None:
-                fut, task = call
                 if failed:
                     continue
                 try:
-                    fut.set_result(task())
+                    call.result = _call_row(s, client, call.request, call.admitted_at, call.in_flight)
                 except BaseException as exc:
-                    fut.set_exception(exc)
+                    call.error = exc
+                with lock:
+                    busy[0] -= 1
+                call.over = True
+                if awaited[0] is call:
+                    ended.set()
 
         def add_threads(wait: Callable[[], object]) -> None:
             """Wait a moment; if calls still lack a thread and this process was mostly idle, start more threads.
@@ -235,14 +250,23 @@ def _make_runner(s: _Settings):
                     pool.submit(serve)
                 threads += more
 
-        def result(fut: Future) -> dict:
-            while threads < s.capacity and not fut.done():
-                add_threads(lambda: futures_wait([fut], timeout=0.002))
-            return fut.result()
+        def result(call: _Call) -> dict:
+            awaited[0] = call
+            while not call.over:
+                ended.clear()
+                if call.over:
+                    break
+                if threads < s.capacity:
+                    add_threads(lambda: ended.wait(0.002))
+                else:
+                    ended.wait()
+            if call.error is not None:
+                raise call.error
+            return call.result
 
         def finish(entry) -> None:
-            chunk, idx, fut = entry
-            res = result(fut)
+            chunk, idx, call = entry
+            res = result(call)
             if s.on_error == "fail" and res["outcome"] in (FAILED, TIMEOUT):
                 raise CallFailed(f"call {res['outcome']} after {res['attempts']} attempts: {res['error']}")
             chunk.results[idx] = res
@@ -255,7 +279,7 @@ def _make_runner(s: _Settings):
                 arrays.append(pa.array(c.results, type=_CALL_ARROW))
                 yield pa.RecordBatch.from_arrays(arrays, names=list(s.out_names) + ["call"])
 
-        def submit(req: tr.Request) -> Future:
+        def submit(req: tr.Request) -> _Call:
             nonlocal threads
             if not threads:
                 threads = 1
@@ -263,17 +287,9 @@ def _make_runner(s: _Settings):
             with lock:
                 busy[0] += 1
                 now_busy = busy[0]
-            submitted = time.monotonic() * 1000.0
-
-            def task():
-                try:
-                    return _call_row(s, client, req, submitted, now_busy)
-                finally:
-                    with lock:
-                        busy[0] -= 1
-            fut: Future = Future()
-            waiting.put((fut, task))
-            return fut
+            call = _Call(req, time.monotonic() * 1000.0, now_busy)
+            waiting.put(call)
+            return call
 
         try:
             for batch in batches:
@@ -289,7 +305,7 @@ def _make_runner(s: _Settings):
                         if not sends[i]:
                             chunk.results[i] = _skipped()
                             continue
-                        while fifo and (len(fifo) >= s.capacity or fifo[0][2].done()):
+                        while fifo and (len(fifo) >= s.capacity or fifo[0][2].over):
                             finish(fifo.popleft())
                         ctx = {c: v[i] for c, v in ctx_cols.items()}
                         req = tr.Request(url=urls[i], body=bodies[i], method=s.method, context=ctx)
